@@ -92,8 +92,10 @@ def hashed_term_frequencies(texts: DataFrame, num_buckets: int = HASH_BUCKETS) -
 def ngrams(words_col, n: int, partial: bool = True):
     """Windows of ``n`` words as (idx, gram, size) structs.
 
-    With ``partial``, a list shorter than ``n`` (but not empty) gives one
-    window holding all its words.
+    ``words_col`` should be a column reference (not an expression), so the
+    word list is computed once per row rather than once per window.  With
+    ``partial``, a list shorter than ``n`` (but not empty) gives one window
+    holding all its words.
     """
     w = words_col
     size = F.size(w)
@@ -114,7 +116,7 @@ def ngrams(words_col, n: int, partial: bool = True):
 
 def ngrams_upto(texts: DataFrame, max_n: int = 3) -> DataFrame:
     """(file_id, n, idx, gram, size) for n = 1..max_n, shorter first."""
-    w = T.split_words("content")
+    w = F.col("w")
 
     def tagged(n: int):
         return F.transform(
@@ -123,6 +125,8 @@ def ngrams_upto(texts: DataFrame, max_n: int = 3) -> DataFrame:
         )
 
     per_n = F.flatten(F.array(*[tagged(n) for n in range(1, max_n + 1)]))
-    return texts.select("file_id", F.explode(per_n).alias("g")).select(
-        "file_id", "g.n", "g.idx", "g.gram", "g.size"
+    return (
+        texts.select("file_id", T.split_words("content").alias("w"))
+        .select("file_id", F.explode(per_n).alias("g"))
+        .select("file_id", "g.n", "g.idx", "g.gram", "g.size")
     )

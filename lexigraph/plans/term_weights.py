@@ -79,7 +79,10 @@ NGRAMS_UPTO_SQL = f"""
 WITH w AS (SELECT file_id, {WORDS_SQL_EXPR} AS w FROM texts),
 ns AS (SELECT * FROM (VALUES (1), (2), (3)) t(n)),
 full_windows AS (
-  SELECT file_id, n, (i - 1)::INTEGER AS idx, array_to_string(w[i:i + n - 1], ' ') AS gram, n AS size
+  SELECT file_id, n, (i - 1)::INTEGER AS idx,
+         CASE n WHEN 1 THEN w[i] WHEN 2 THEN w[i] || ' ' || w[i + 1]
+                ELSE w[i] || ' ' || w[i + 1] || ' ' || w[i + 2] END AS gram,
+         n AS size
   FROM (SELECT file_id, w, n, unnest(range(1, len(w) - n + 2)) AS i FROM w, ns WHERE len(w) >= n)),
 short_windows AS (
   SELECT file_id, n, 0 AS idx, array_to_string(w, ' ') AS gram, len(w)::INTEGER AS size
