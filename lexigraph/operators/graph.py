@@ -18,27 +18,32 @@ def transitive_closure(edges: DataFrame, max_depth: int = 20) -> DataFrame:
     """(src, dst, depth): dst reachable from src by 1..max_depth edges.
 
     ``edges`` has columns ``src`` and ``dst``.  ``depth`` is the fewest
-    edges of such a path (breadth-first levels).  Paths longer than
-    ``max_depth`` are ignored, so cycles terminate; a node on a cycle reaches
-    itself at the cycle's length.
+    edges of such a path.  Paths longer than ``max_depth`` are ignored, so
+    cycles terminate; a node on a cycle reaches itself at the cycle's length.
+
+    Path doubling: each round joins the known pairs with themselves on the
+    middle node and keeps the smaller depth per pair, so after round k every
+    pair within 2^k edges has its exact depth.  A shortest path of length
+    L <= max_depth splits into two halves that are themselves shortest, so
+    capping the sums at ``max_depth`` loses nothing.  Rounds stop when the
+    pair count and depth total no longer change (depths only decrease and
+    pairs only appear), at most about log2(max_depth) + 1 rounds.
     """
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    e = cut_lineage(e)
     known = cut_lineage(e.withColumn("depth", F.lit(1)))
-    frontier = known
-    for depth in range(2, max_depth + 1):
-        step = (
-            frontier.select("src", F.col("dst").alias("mid"))
-            .join(e.select(F.col("src").alias("mid"), "dst"), "mid")
-            .select("src", "dst").distinct()
+    stats = known.agg(F.count(F.lit(1)).alias("n"), F.sum("depth").alias("s")).first()
+    while True:
+        left = known.select("src", F.col("dst").alias("mid"), F.col("depth").alias("d1"))
+        right = known.select(F.col("src").alias("mid"), "dst", F.col("depth").alias("d2"))
+        step = left.join(right, "mid").where(F.col("d1") + F.col("d2") <= max_depth).select(
+            "src", "dst", (F.col("d1") + F.col("d2")).alias("depth")
         )
-        new = step.join(known.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("depth", F.lit(depth))
-        new = cut_lineage(new)
-        if new.isEmpty():
-            break
-        known = cut_lineage(known.unionByName(new))
-        frontier = new
-    return known
+        merged = cut_lineage(known.unionByName(step).groupBy("src", "dst").agg(F.min("depth").alias("depth")))
+        new_stats = merged.agg(F.count(F.lit(1)).alias("n"), F.sum("depth").alias("s")).first()
+        known = merged
+        if (new_stats["n"], new_stats["s"]) == (stats["n"], stats["s"]):
+            return known
+        stats = new_stats
 
 
 def reflexive_closure(edges: DataFrame, nodes: DataFrame, max_depth: int = 20) -> DataFrame:
