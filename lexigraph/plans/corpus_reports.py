@@ -22,7 +22,7 @@ from lexigraph.runtime import output_dir
 from lexigraph.sources.tables import Tables
 from lexigraph.sources.text_files import write_pairs
 
-# DuckDB fragments shared by the reference SQL below.
+# DuckDB fragments shared by the SQL statements below.
 WORDS_SQL_EXPR = (
     "CASE WHEN content = '' THEN [''] WHEN rtrim(content, ' ') = '' THEN []::VARCHAR[] "
     "ELSE string_split(rtrim(content, ' '), ' ') END"

@@ -13,7 +13,10 @@ INT = re.compile(r"^[+-]?[0-9]+$")
 
 def load(base_dir):
     con = duckdb.connect()
-    q = lambda t, cols: con.execute(f"SELECT {cols} FROM read_parquet('{base_dir}/{t}.parquet')").fetchall()  # noqa
+
+    def q(t, cols):
+        return con.execute(f"SELECT {cols} FROM read_parquet('{base_dir}/{t}.parquet')").fetchall()
+
     facts = set(q("facts", "subject, predicate, object, datatype, lang"))
     axioms = q("class_axioms", "kind, cls, super_cls, predicate, value")
     rules = q("rules", "rule_id, body, head")
