@@ -324,9 +324,8 @@ def materialize_facts(
     if this_year is None:
         this_year = datetime.date.today().year
     asserted = cut_lineage(_tagged(distinct_facts(facts)))
-    sup = cut_lineage(subclass_closure(class_axioms))
+    sup = subclass_closure(class_axioms)
     bases, conds = definitions(class_axioms)
-    bases, conds = cut_lineage(bases), cut_lineage(conds)
     n_conds = conds.groupBy("cls").agg(F.count(F.lit(1)).alias("need"))
     rule_list = load_rules(rules) if rules is not None else []
 
@@ -336,10 +335,10 @@ def materialize_facts(
     no_pairs = True
     lineage_parts: list[DataFrame] = []
     cond_preds = {r["predicate"] for r in conds.select("predicate").distinct().collect()}
+    # Predicates present in the delta (a schema-sized set) decide which
+    # derivation branches can produce anything in a round.
+    preds = {r["predicate"] for r in delta.select("predicate").distinct().collect()}
     for rnd in range(1, max_rounds + 1):
-        # Predicates present in the delta (a schema-sized set) decide which
-        # derivation branches can produce anything this round.
-        preds = {r["predicate"] for r in delta.select("predicate").distinct().collect()}
         derived = []
         if RDF_TYPE in preds:
             d_types = delta.where(F.col("predicate") == RDF_TYPE)
@@ -423,7 +422,8 @@ def materialize_facts(
             all_derived = all_derived.unionByName(d)
         first = all_derived.groupBy(*FACT_COLS).agg(F.min(F.struct("rule", "premises")).alias("why"))
         new = cut_lineage(first.join(known, list(FACT_COLS), "left_anti"))
-        if new.isEmpty():
+        preds = {r["predicate"] for r in new.select("predicate").distinct().collect()}
+        if not preds:
             closure = _flag_asserted(known, asserted)
             lineage = _empty_lineage(known) if not lineage_parts else _union_all(lineage_parts)
             return closure, lineage
