@@ -285,11 +285,14 @@ def _derivations(df: DataFrame, rule: str, premises: Column) -> DataFrame:
 
 
 def _same_as_pairs(known: DataFrame) -> DataFrame:
-    """(x, y) for every x, y of one sameAs group, x = y included."""
-    comp = same_individuals(known)
-    return comp.alias("a").join(comp.alias("b"), "canonical").select(
-        F.col("a.individual").alias("x"), F.col("b.individual").alias("y")
-    )
+    """(x, y) for every x, y of one sameAs group, x = y included.
+
+    The pairs are the closure of the undirected sameAs edges (every member
+    reaches itself through a neighbour), computed by path doubling.
+    """
+    same = known.where(F.col("predicate") == SAME_AS).select(F.col("subject").alias("src"), F.col("object").alias("dst"))
+    both = same.unionByName(same.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return transitive_closure(both, max_depth=1 << 30).select(F.col("src").alias("x"), F.col("dst").alias("y"))
 
 
 def _substitute(facts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -397,7 +400,7 @@ def materialize_facts(
             )
             regroup = not d_same.join(pairs, ["x", "y"], "left_anti").isEmpty()
         if regroup:
-            pairs = cut_lineage(_same_as_pairs(_untagged(known)))
+            pairs = _same_as_pairs(_untagged(known))
             no_pairs = pairs.isEmpty()
         if not no_pairs:
             derived.append(_substitute(known if regroup else delta, pairs))
