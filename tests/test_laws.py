@@ -34,3 +34,33 @@ def test_ontology_document_shape(spark, sf_dir):
     assert sum(1 for ln in lines if ln.startswith("ClassAssertion(")) == n_types
     n_rules = con.execute(f"SELECT count(*) FROM read_parquet('{sf_dir}/rules.parquet')").fetchall()[0][0]
     assert sum(1 for ln in lines if ln.startswith("DLSafeRule(")) == n_rules
+
+
+def test_relational_idf_equals_ml_idf(spark, sf_dir):
+    from pyspark.ml.feature import IDF, CountVectorizer
+
+    from lexigraph.functions import text as T
+    from lexigraph.operators import features as FE
+
+    texts = spark.read.parquet(f"{sf_dir}/texts.parquet")
+    docs = texts.select(T.split_words("content").alias("w"))
+    cv = CountVectorizer(inputCol="w", outputCol="tf", minDF=1.0, vocabSize=1 << 24).fit(docs)
+    idf = IDF(inputCol="tf", outputCol="x").fit(cv.transform(docs)).idf.toArray()
+    ml = dict(zip(cv.vocabulary, idf))
+    ours = {r.term: r.idf for r in FE.tfidf(texts).select("term", "idf").distinct().collect()}
+    assert ours.keys() == ml.keys()
+    assert all(abs(ours[t] - ml[t]) < 1e-9 for t in ours)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_dir):
+    from lexigraph.plans import triple_exports as TE
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(tuple(r) for r in TE.chain_triples(spark, sf_dir).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(tuple(r) for r in TE.chain_triples(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many and one
