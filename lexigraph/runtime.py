@@ -22,6 +22,10 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Session key holding the fallback folder of a local session without
+# ``spark.checkpoint.dir``.
+LOCAL_ROOT_KEY = "lexigraph.local.checkpoint.root"
+
 # Largest table (in rows) that a job broadcasts on its own initiative.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -47,13 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
+    if not root:
+        root = spark.conf.get(LOCAL_ROOT_KEY, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         root = tempfile.mkdtemp(prefix="lexigraph-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set(LOCAL_ROOT_KEY, root)
+        spark.sparkContext.setCheckpointDir(root)
+    elif not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
