@@ -42,7 +42,7 @@ def _publisher(out_dir: str):
     return publish
 
 
-def _run(stream: DataFrame, out_dir: str, checkpoint: str, files_per_batch: int | None) -> None:
+def _run(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -70,7 +70,7 @@ def run_word_counts(
     counts = texts.select(F.explode(TX.split_words("content")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
-    _run(counts, out_dir, checkpoint, files_per_batch)
+    _run(counts, out_dir, checkpoint)
 
 
 def word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def run_mention_counts(
     mentions = B.pubtator_mentions(payloads).select("pmid", "start", "end", "type", "concept_id")
     distinct = mentions.dropDuplicates(["pmid", "start", "end", "type", "concept_id"])
     counts = distinct.groupBy("type", "concept_id").agg(F.count(F.lit(1)).alias("n"))
-    _run(counts, out_dir, checkpoint, files_per_batch)
+    _run(counts, out_dir, checkpoint)
 
 
 def mention_counts(spark: SparkSession, out_dir: str) -> DataFrame:
