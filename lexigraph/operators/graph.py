@@ -46,41 +46,52 @@ def transitive_closure(edges: DataFrame, max_depth: int = 20) -> DataFrame:
         stats = new_stats
 
 
-def reflexive_closure(edges: DataFrame, nodes: DataFrame, max_depth: int = 20) -> DataFrame:
-    """Closure plus (n, n, 0) for every node in ``nodes`` (column ``node``)."""
-    self_rows = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0).alias("depth"))
-    closure = transitive_closure(edges, max_depth)
-    return (
-        self_rows.unionByName(closure)
-        .groupBy("src", "dst").agg(F.min("depth").alias("depth"))
-    )
+def _edge_state(edges: DataFrame) -> tuple:
+    """Row count and order-free hash total: equal for equal edge sets."""
+    digest = F.xxhash64("src", "dst").cast("decimal(38,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbour (itself included)."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("root"))
+    return both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    least = down.groupBy("src").agg(F.min("dst").alias("root"))
+    moved = down.join(least, "src").where(F.col("dst") > F.col("root")).select(F.col("dst").alias("src"), F.col("root").alias("dst"))
+    return moved.unionByName(least.select("src", F.col("root").alias("dst"))).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component) with component = the smallest node label of its group.
 
-    Edges are read as undirected.  Minimum-label propagation: every round a
-    node takes the smallest label among itself and its neighbours, until no
-    label changes.  ``nodes`` (column ``node``) adds isolated nodes.
+    Edges are read as undirected.  Alternating large-star and small-star
+    steps shrink every component to a star around its smallest node in a
+    number of rounds that grows with the logarithm of its size, so long
+    chains need no round limit.  A node's neighbours are never gathered: each
+    step is an aggregate and an equi-join, which adaptive execution can split.
+    ``nodes`` (column ``node``) adds isolated nodes.
     """
-    e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    und = cut_lineage(e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    all_nodes = und.select(F.col("src").alias("node"))
+    links = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    loops = links.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
+    stars = cut_lineage(_small_star(links.where(F.col("src") != F.col("dst"))))
+    state = _edge_state(stars)
+    while True:
+        stars = cut_lineage(_small_star(_large_star(stars)))
+        new_state = _edge_state(stars)
+        if new_state == state:
+            break
+        state = new_state
+    members = stars.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    alone = stars.select(F.col("dst").alias("node")).unionByName(loops)
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select("node"))
-    labels = cut_lineage(all_nodes.distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
-        offers = und.join(labels.select(F.col("node").alias("src"), F.col("component").alias("offer")), "src").select(
-            F.col("dst").alias("node"), "offer"
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("changed"),
-        )
-        updated = cut_lineage(updated)
-        if updated.where("changed").isEmpty():
-            return updated.select("node", "component")
-        labels = updated.select("node", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        alone = alone.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
+    return (
+        members.unionByName(alone.withColumn("component", F.col("node")))
+        .groupBy("node").agg(F.min("component").alias("component"))
+    )
