@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import simhash_dedup
+from lexigraph.llm import language_id, simhash_dedup
 from lexigraph.sources.tables import read_table
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from the four fifths that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint (hex) and near-duplicate group: 3-word shingles, 2 bits."""
     groups = simhash_dedup.near_duplicate_groups(read_table(spark, sf_dir, "documents"), width=3, radius=2)
