@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import language_id, simhash_dedup
+from lexigraph.llm import language_id, personal_data, simhash_dedup
 from lexigraph.sources.tables import read_table
 
 
@@ -17,6 +17,20 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages")
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of personal data in every document, with counts and a digest of the base kinds."""
+    base = [k.name for k in personal_data.KINDS if k.base]
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    of_base = F.filter("findings", lambda f: f["kind"].isin(base))
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in base),
+        F.sha2(personal_data.findings_text(of_base), 256).alias("base_sha256"),
+        personal_data.findings_text(F.col("findings")).alias("spans"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint (hex) and near-duplicate group: 3-word shingles, 2 bits."""
     groups = simhash_dedup.near_duplicate_groups(read_table(spark, sf_dir, "documents"), width=3, radius=2)
