@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import language_id, personal_data, simhash_dedup
+from lexigraph.llm import language_id, line_dedup, mixing, personal_data, simhash_dedup, token_counts
 from lexigraph.sources.tables import read_table
 
 
+# File name of the SentencePiece model in the folder that TOKENIZER_DIR names.
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def piece_model() -> str:
+    """Path of the SentencePiece model file."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Slot of every document in a mix that weighs sources by the square root of their size."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "source", F.length("text").alias("n_chars"))
+    return mixing.interleave(docs)
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without lines that an earlier document or line has, and what was removed."""
+    return line_dedup.without_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and word pieces of every document."""
+    return token_counts.count_tokens(read_table(spark, sf_dir, "documents"), piece_model())
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, learned from the four fifths that are not held out."""
     docs = read_table(spark, sf_dir, "documents")
