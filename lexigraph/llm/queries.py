@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import language_id, line_dedup, mixing, personal_data, simhash_dedup, token_counts
+from lexigraph.llm import exact_topk, language_id, line_dedup, mixing, nearest_vectors, personal_data, simhash_dedup, token_counts
 from lexigraph.sources.tables import read_table
 
 
@@ -31,6 +31,18 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
     return line_dedup.without_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth embedding."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_vectors.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def highest_embedding_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 highest whole-number scores for every twentieth embedding, exactly."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return exact_topk.highest_scores(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)
+
+
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words and word pieces of every document."""
     return token_counts.count_tokens(read_table(spark, sf_dir, "documents"), piece_model())
