@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import exact_topk, language_id, line_dedup, mixing, nearest_vectors, personal_data, simhash_dedup, token_counts
+from lexigraph.llm import exact_topk, language_id, line_dedup, mixing, nearest_vectors, personal_data, simhash_dedup, suffix_dedup, token_counts
 from lexigraph.sources.tables import read_table
 
 
@@ -31,6 +31,14 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
     return line_dedup.without_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier, as counts and a digest."""
+    cut = suffix_dedup.remove_repeated_strings(read_table(spark, sf_dir, "documents"), length=100)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every twentieth embedding."""
     vectors = read_table(spark, sf_dir, "embeddings")
