@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import exact_topk, language_id, line_dedup, mixing, nearest_vectors, personal_data, simhash_dedup, suffix_dedup, token_counts
+from lexigraph.llm import exact_topk, language_id, line_dedup, mixing, nearest_vectors, personal_data, piece_codec, simhash_dedup, suffix_dedup, token_counts
 from lexigraph.sources.tables import read_table
 
 
@@ -31,6 +31,13 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
     return line_dedup.without_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
 
 
+def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text again."""
+    codec = piece_codec.PieceCodec(spark, piece_model())
+    encoded = read_table(spark, sf_dir, "documents").select("doc_id", "text", codec.encode("text").alias("pieces"))
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", codec.decode("pieces").eqNullSafe(F.col("text")).alias("restored"))
+
+
 def documents_without_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier, as counts and a digest."""
     cut = suffix_dedup.remove_repeated_strings(read_table(spark, sf_dir, "documents"), length=100)
@@ -70,9 +77,12 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs)
     of_base = F.filter("findings", lambda f: f["kind"].isin(base))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id",
-        *(F.size(F.filter("findings", lambda f, k=k: f["kind"] == k)).cast("long").alias(f"n_{k}") for k in base),
+        "doc_id", *map(count, base),
         F.sha2(personal_data.findings_text(of_base), 256).alias("base_sha256"),
         personal_data.findings_text(F.col("findings")).alias("spans"),
     )
