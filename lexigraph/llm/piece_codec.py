@@ -13,6 +13,8 @@ edge is relaxed.  So the result equals that of the merges themselves.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,8 +27,8 @@ from lexigraph.llm.text_batches import slices, utf8
 SPACE = "▁"
 # Text bytes that are matched at once.
 SLICE_BYTES = 2 << 20
-# Words whose encodings a task remembers.
-REMEMBERED = 300_000
+# Words whose encodings an executor's Python process remembers, the first it meets.
+REMEMBERED = 500_000
 _NEVER = np.iinfo(np.int64).max
 _CACHE_BITS = 20
 
@@ -91,6 +93,8 @@ class PieceModel:
         self.merge_rank = np.append(np.array([order[i] for i in merges.values()], np.int64)[by_key] if len(keys) else keys, _NEVER)
         # Pieces in text order, the short ones as numbers.
         self.length = np.array([len(t) for t in self.text] + [0], np.int64)
+        self.flat = np.frombuffer(b"".join(self.text), np.uint8)
+        self.offset = np.cumsum(self.length) - self.length
         ids = np.array(sorted(reachable, key=self.text.__getitem__), np.int64)
         self.short, self.long = ids[self.length[ids] <= 8], ids[self.length[ids] > 8]
         self.low = np.array([int.from_bytes(self.text[i].ljust(8, b"\0")) for i in self.short], np.uint64)
@@ -179,14 +183,16 @@ class Encoder:
         # Characters without a piece of their own are edges to "unknown".
         lead = np.flatnonzero((raw & 0xC0) != 0x80)
         char = np.diff(np.append(lead, len(raw)))
+        char_at = np.zeros(len(raw), np.int64)
+        char_at[lead] = char
         spelled = np.zeros(len(raw), bool)
-        spelled[start[m.length[piece] == char[np.searchsorted(lead, start)]]] = True
+        spelled[start[m.length[piece] == char_at[start]]] = True
         odd = ~spelled[lead]
-        odd[np.searchsorted(lead, begin + size)] = False
+        odd &= ~np.isin(lead, begin + size)
         start = np.concatenate([start, lead[odd]])
         end = start + np.concatenate([m.length[piece], char[odd]])
         piece = np.concatenate([piece, np.full(odd.sum(), m.size)])
-        offset = end - begin[np.searchsorted(begin, start, "right") - 1]
+        offset = end - np.repeat(begin, size + 1)[start]
         order = np.argsort(offset.astype(np.uint16) if len(offset) and offset.max() < 1 << 16 else offset, kind="stable")
         start, end, piece, offset = start[order], end[order], piece[order], offset[order]
         last, came = np.full(len(raw) + 1, -1), np.zeros(len(raw) + 1, np.int64)
@@ -236,14 +242,17 @@ class Encoder:
         cuts = np.flatnonzero(new)
         coded = pa.Array.from_buffers(
             pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(framed)]).dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        unseen = [w for w in words if w not in self.words]
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.words.get, words))
+        unseen = [i for i, ids in enumerate(found) if ids is None]
         if unseen:
-            self.words.update(zip(unseen, self._encode_words(unseen)))
-        found = [self.words[w] for w in words]
-        count = np.array([len(f) // 4 for f in found], np.int64)
+            fresh = [words[i] for i in unseen]
+            encoded = self._encode_words(fresh)
+            for i, ids in zip(unseen, encoded):
+                found[i] = ids
+            if len(self.words) < REMEMBERED:
+                self.words.update(zip(fresh, encoded))
+        count = np.fromiter(map(len, found), np.int64, len(found)) // 4
         codes = coded.indices.to_numpy(zero_copy_only=False)
         flat = np.frombuffer(b"".join(found), np.int32)
         ids = flat[_ranges((np.cumsum(count) - count)[codes], count[codes])] if len(codes) else flat
@@ -251,10 +260,35 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(total.astype(np.int32)), pa.array(ids), mask=missing)
 
 
-def decode_ids(model: PieceModel, ids: np.ndarray) -> str:
-    """The text of piece ids; the space before the first word goes."""
-    text = b"".join([model.text[i] if 0 <= i < model.size else b"" for i in ids.tolist()])
-    return text.removeprefix(b" ").decode(errors="replace")
+def decode_lists(model: PieceModel, lists: pa.Array) -> pa.Array:
+    """The text of every list of piece ids; the space before the first word goes."""
+    at = np.asarray(lists.offsets).astype(np.int64)
+    ids = lists.values.to_numpy(zero_copy_only=False)[at[0]:at[-1]]
+    ids = np.where((ids >= 0) & (ids < model.size), ids, model.size).astype(np.int64)
+    size = model.length[ids]
+    raw = model.flat[_ranges(model.offset[ids], size)]
+    ends = np.concatenate([[0], np.cumsum(size)])[at - at[0]]
+    spaced = np.flatnonzero(np.diff(ends))
+    spaced = spaced[raw[ends[spaced]] == 32]
+    raw = np.delete(raw, ends[spaced])
+    ends[1:] -= np.cumsum(np.isin(np.arange(len(ends) - 1), spaced))
+    text = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(raw)])
+    try:
+        text = text.cast(pa.string())
+    except pa.ArrowInvalid:  # ids that no text has may spell broken characters
+        text = pa.array([t.decode(errors="replace") for t in text.to_pylist()], pa.string())
+    return pc.if_else(lists.is_valid(), text, None)
+
+
+# Encoders of this process by codec, so that later tasks go on with what earlier ones learned.
+_ENCODERS: dict[str, Encoder] = {}
+
+
+def _encoder(name: str, model: PieceModel) -> Encoder:
+    if name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[name] = Encoder(model)
+    return _ENCODERS[name]
 
 
 class PieceCodec:
@@ -262,21 +296,18 @@ class PieceCodec:
 
     def __init__(self, spark: SparkSession, model_file: str):
         model = spark.sparkContext.broadcast(PieceModel(model_file))
-        encoders: list[Encoder] = []
+        name = uuid.uuid4().hex
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            if not encoders:
-                encoders.append(Encoder(model.value))
+            encoder = _encoder(name, model.value)
             batch = pa.RecordBatch.from_arrays([texts], ["text"])
-            parts = [encoders[0].encode(part.column("text")) for part in slices(iter([batch]), "text", SLICE_BYTES)]
+            parts = [encoder.encode(part.column("text")) for part in slices(iter([batch]), "text", SLICE_BYTES)]
             return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            flat, at = ids.values.to_numpy(zero_copy_only=False), np.asarray(ids.offsets)
-            some = ids.is_valid().to_numpy(zero_copy_only=False)
-            return pa.array([decode_ids(model.value, flat[a:b]) if ok else None for a, b, ok in zip(at[:-1], at[1:], some)], pa.string())
+            return decode_lists(model.value, ids)
 
         self._encode, self._decode = encode, decode
 

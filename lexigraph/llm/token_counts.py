@@ -102,7 +102,7 @@ def count_tokens(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
             lists = pc.utf8_split_whitespace(part.column("text").fill_null(""))
             ends = np.asarray(lists.offsets).astype(np.int64)
             coded = lists.values[ends[0]:ends[-1]].dictionary_encode()
-            words = coded.dictionary.to_pylist()
+            words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
             filled = np.array([w != "" for w in words], np.int64)  # white space at either end leaves an empty word
             sizes = np.zeros(len(words), np.int64)
             if len(known) > REMEMBERED:

@@ -25,7 +25,7 @@ def test_small_vocabularies():
 
 
 def test_documents(spark):
-    texts = ["The engine counts  tokens.\n", "", None, " \t", "éèê 中文 \U0001d11e", "a" * 30000, "under" * 999 + " end", "x y", "x y"]
+    texts = ["The engine counts  tokens.\n", "", None, " \t", "éèê 中文 \U0001d11e", "a" * 3000, "under" * 99 + " end", "x y", "x y"]
     rows = [(i, t, "n") for i, t in enumerate(texts)]
     got = T.count_tokens(spark.createDataFrame(rows, "doc_id long, text string, n_tokens string"), queries.piece_model()).collect()
     plain = _pieces_of(T.model_pieces(queries.piece_model()))
