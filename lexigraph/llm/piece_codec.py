@@ -27,8 +27,12 @@ from lexigraph.llm.text_batches import slices, utf8
 SPACE = "▁"
 # Text bytes that are matched at once.
 SLICE_BYTES = 2 << 20
+# Piece ids that are decoded at once.
+SLICE_IDS = 1 << 19
 # Words whose encodings an executor's Python process remembers, the first it meets.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+# Words whose graph is laid out at once; it takes about 3 KB a word.
+GRAPH_WORDS = 25_000
 _NEVER = np.iinfo(np.int64).max
 _CACHE_BITS = 20
 
@@ -247,7 +251,7 @@ class Encoder:
         unseen = [i for i, ids in enumerate(found) if ids is None]
         if unseen:
             fresh = [words[i] for i in unseen]
-            encoded = self._encode_words(fresh)
+            encoded = [ids for k in range(0, len(fresh), GRAPH_WORDS) for ids in self._encode_words(fresh[k:k + GRAPH_WORDS])]
             for i, ids in zip(unseen, encoded):
                 found[i] = ids
             if len(self.words) < REMEMBERED:
@@ -307,7 +311,13 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            return decode_lists(model.value, ids)
+            ends, parts, start = np.asarray(ids.offsets)[1:], [], 0
+            while start < len(ids):
+                base = ends[start - 1] if start else ids.offsets[0].as_py()
+                stop = max(start + 1, int(np.searchsorted(ends, base + SLICE_IDS, "right")))
+                parts.append(decode_lists(model.value, ids.slice(start, stop - start)))
+                start = stop
+            return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
         self._encode, self._decode = encode, decode
 
