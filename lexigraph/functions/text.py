@@ -126,14 +126,3 @@ def contains_any(value, needles) -> Column:
     for n in needles:
         cond = cond | v.contains(n)
     return cond
-
-
-def format_pair(key, value) -> Column:
-    """Render ``(key,value)`` as the counting jobs write it."""
-    return F.format_string("(%s,%s)", _col(key), _col(value))
-
-
-def expand_range(x) -> Column:
-    """``x`` becomes 0..x-1; nothing when x <= 0."""
-    c = _col(x)
-    return F.when(c > 0, F.sequence(F.lit(0), c - 1)).otherwise(F.array().cast("array<int>"))

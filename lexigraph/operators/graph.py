@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from lexigraph.runtime import cut_lineage
 
 
-def transitive_closure(edges: DataFrame, max_depth: int = 20) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_depth: int | None = 20) -> DataFrame:
     """(src, dst, depth): dst reachable from src by 1..max_depth edges.
 
     ``edges`` has columns ``src`` and ``dst``.  ``depth`` is the fewest
-    edges of such a path.  Paths longer than ``max_depth`` are ignored, so
-    cycles terminate; a node on a cycle reaches itself at the cycle's length.
+    edges of such a path.  Paths longer than ``max_depth`` are ignored, none
+    if it is None; cycles end in either case, and a node on one reaches itself
+    at the cycle's length.
 
     Path doubling: each round joins the known pairs with themselves on the
     middle node and keeps the smaller depth per pair, so after round k every
@@ -35,9 +36,9 @@ def transitive_closure(edges: DataFrame, max_depth: int = 20) -> DataFrame:
     while True:
         left = known.select("src", F.col("dst").alias("mid"), F.col("depth").alias("d1"))
         right = known.select(F.col("src").alias("mid"), "dst", F.col("depth").alias("d2"))
-        step = left.join(right, "mid").where(F.col("d1") + F.col("d2") <= max_depth).select(
-            "src", "dst", (F.col("d1") + F.col("d2")).alias("depth")
-        )
+        step = left.join(right, "mid").select("src", "dst", (F.col("d1") + F.col("d2")).alias("depth"))
+        if max_depth is not None:
+            step = step.where(F.col("depth") <= max_depth)
         merged = cut_lineage(known.unionByName(step).groupBy("src", "dst").agg(F.min("depth").alias("depth")))
         new_stats = merged.agg(F.count(F.lit(1)).alias("n"), F.sum("depth").alias("s")).first()
         known = merged

@@ -85,7 +85,7 @@ def subclass_closure(class_axioms: DataFrame) -> DataFrame:
     edges = class_axioms.where(F.col("kind") == "subclass").select(
         F.col("cls").alias("src"), F.col("super_cls").alias("dst")
     )
-    closure = transitive_closure(edges, max_depth=10_000)
+    closure = transitive_closure(edges, max_depth=None)
     return closure.select(F.col("src").alias("cls"), F.col("dst").alias("super_cls"))
 
 
@@ -223,7 +223,7 @@ def _apply_builtin(df: DataFrame, atom: Atom, this_year: int) -> DataFrame:
                 col = F.trim(F.col(_var_cols(arg)[0]))
             else:
                 col = F.trim(F.lit(arg))
-            return F.when(col.rlike(INTEGER_PATTERN), col).cast("bigint")
+            return F.when(col.rlike(INTEGER_PATTERN), col).try_cast("bigint")
 
         diff = num(b) - num(c)
         df = df.where(diff.isNotNull())
@@ -292,7 +292,7 @@ def _same_as_pairs(known: DataFrame) -> DataFrame:
     """
     same = known.where(F.col("predicate") == SAME_AS).select(F.col("subject").alias("src"), F.col("object").alias("dst"))
     both = same.unionByName(same.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return transitive_closure(both, max_depth=1 << 30).select(F.col("src").alias("x"), F.col("dst").alias("y"))
+    return transitive_closure(both, max_depth=None).select(F.col("src").alias("x"), F.col("dst").alias("y"))
 
 
 def _substitute(facts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -544,7 +544,7 @@ def iri_parts(facts: DataFrame, separator: str = ":") -> DataFrame:
 def person_ages(facts: DataFrame, as_of: int, predicate: str = "kg:hasBirthYear") -> DataFrame:
     """(subject, birth_year, age) from integer birth years; others skipped."""
     y = F.trim("object")
-    parsed = F.when(y.rlike(INTEGER_PATTERN), y).cast("int")
+    parsed = F.when(y.rlike(INTEGER_PATTERN), y).try_cast("int")
     return (
         facts.where(F.col("predicate") == predicate)
         .select("subject", parsed.alias("birth_year")).where(F.col("birth_year").isNotNull()).distinct()
@@ -556,7 +556,7 @@ def expand_name(name: Column, prefixes: dict[str, str], base: str) -> Column:
     """Full IRI of a prefixed name; a bare name is placed under ``base``."""
     out = F.concat(F.lit(base), name)
     for p, ns in prefixes.items():
-        out = F.when(name.startswith(p + ":"), F.concat(F.lit(ns), F.substring(name, len(p) + 2, 1 << 20))).otherwise(out)
+        out = F.when(name.startswith(p + ":"), F.concat(F.lit(ns), F.substr(name, F.lit(len(p) + 2)))).otherwise(out)
     return out
 
 

@@ -170,8 +170,8 @@ def pubtator_mentions(payloads: DataFrame) -> DataFrame:
     return lines.where(ok).select(
         "payload_id",
         F.get(f, 0).alias("pmid"),
-        F.when(F.get(f, 1).rlike("^[0-9]+$"), F.get(f, 1)).cast("int").alias("start"),
-        F.when(F.get(f, 2).rlike("^[0-9]+$"), F.get(f, 2)).cast("int").alias("end"),
+        F.when(F.get(f, 1).rlike("^[0-9]+$"), F.get(f, 1)).try_cast("int").alias("start"),
+        F.when(F.get(f, 2).rlike("^[0-9]+$"), F.get(f, 2)).try_cast("int").alias("end"),
         F.get(f, 3).alias("mention"),
         F.get(f, 4).alias("type"),
         F.get(f, 5).alias("concept_id"),

@@ -129,7 +129,7 @@ def read_exceptions(spark: SparkSession, dict_dir: str) -> DataFrame:
         t = F.split(F.col("value"), " ", -1)
         lines = _lines(spark, os.path.join(dict_dir, f"{name}.exc"))
         parts.append(lines.select(
-            F.lit(pos).alias("pos"), _tok(t, 0).alias("form"), F.posexplode(F.slice(t, 2, 1 << 20)).alias("i", "base")
+            F.lit(pos).alias("pos"), _tok(t, 0).alias("form"), F.posexplode(F.slice(t, F.lit(2), F.size(t))).alias("i", "base")
         ))
     out = parts[0]
     for p in parts[1:]:

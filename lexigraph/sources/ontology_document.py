@@ -20,6 +20,7 @@ DEFAULT_PREFIXES = {
     "owl": "http://www.w3.org/2002/07/owl#",
     "xsd": "http://www.w3.org/2001/XMLSchema#",
     "var": "urn:swrl:var#",
+    "builtin": "http://lexigraph.example.org/builtin#",
 }
 DEFAULT_ONTOLOGY_IRI = "http://lexigraph.example.org/kg"
 ANNOTATION_PREDICATES = ("rdfs:label", "rdfs:comment")
@@ -46,7 +47,7 @@ def _line(section: int, text: Column) -> Column:
 
 def _rule_atoms(side: Column) -> Column:
     def arg(a):
-        return F.when(a.startswith("?"), F.concat(F.lit("Variable(var:"), F.substring(a, 2, 1 << 20), F.lit(")"))).otherwise(a)
+        return F.when(a.startswith("?"), F.concat(F.lit("Variable(var:"), F.substr(a, F.lit(2)), F.lit(")"))).otherwise(a)
 
     def atom(x):
         args = F.transform(x["args"], arg)

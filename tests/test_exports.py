@@ -9,23 +9,23 @@ from lexigraph.plans import biomed_queries as BQ
 from lexigraph.plans import corpus_reports as CR
 from lexigraph.plans import term_weights as TW
 from lexigraph.plans import triple_exports as TE
-from lexigraph.sources.text_files import read_triples
+from lexigraph.sources.text_files import read_triples, unescape_line
 
 
 def test_word_count_lines(spark, sf_dir, tmp_path):
     out = str(tmp_path / "wc")
     counts = CR.corpus_word_counts(spark, sf_dir, out)
     lines = spark.read.text(os.path.join(out, "lines"), wholetext=False)
-    assert lines.count() >= counts.count()
-    assert lines.where(~F.col("value").startswith("(")).count() <= counts.where(F.col("word").contains("\n")).agg(
-        F.sum(F.size(F.split("word", "\n")) - 1)).first()[0] or 0
+    want = counts.select(F.format_string("(%s,%s)", "word", "n"))
+    back = lines.select(unescape_line(F.col("value")))
+    assert lines.count() == counts.count() and back.exceptAll(want).isEmpty()
 
 
 def test_top_term_lines(spark, sf_dir, tmp_path):
     out = str(tmp_path / "top")
     top = TW.tfidf_top_terms(spark, sf_dir, out_dir=out)
     assert top.count() == 20
-    assert spark.read.text(os.path.join(out, "lines")).count() >= 20
+    assert spark.read.text(os.path.join(out, "lines")).count() == 20
 
 
 def test_knowledge_graph_exports_are_quoted_tables(spark, sf_dir, tmp_path):
@@ -47,7 +47,9 @@ def test_chain_lines_repeat_each_triple_n_times(spark, sf_dir, tmp_path):
     out = str(tmp_path / "chain")
     chained = TE.chain_triples(spark, sf_dir, out)
     total = chained.agg(F.sum("n")).first()[0]
-    assert spark.read.text(os.path.join(out, "lines")).count() >= total
+    back = read_triples(spark, os.path.join(out, "lines")).groupBy("subject", "predicate", "object").count()
+    assert back.agg(F.sum("count")).first()[0] == total
+    assert back.exceptAll(chained.select("subject", "predicate", "object", "n")).isEmpty()
 
 
 def test_statistics_report_writes_seven_outputs(spark, sf_dir, tmp_path):

@@ -1,7 +1,9 @@
 """Round trips of the delimited triple format and the fact text format on odd values."""
 
 from lexigraph.sources.facts_text import read_facts_text, write_facts_text
-from lexigraph.sources.text_files import read_triples, write_delimited
+from pyspark.sql import functions as F
+
+from lexigraph.sources.text_files import read_triples, unescape_line, write_delimited, write_lines
 
 # Made-up values chosen to break naive delimited formats.
 ODD = ["a,b", 'say "hi"', "line\nbreak", "", " lead", "trail ", "semi;colon", "tab\there", "back\\slash", "\\N", "ünï ✓", "\r\n"]
@@ -26,3 +28,16 @@ def test_facts_survive_text_lines(spark, tmp_path):
         return tuple("\0" if v is None else v for v in r)
 
     assert sorted((tuple(r) for r in back.collect()), key=key) == sorted(rows, key=key)
+
+
+def test_malformed_lines_have_null_fields(spark, tmp_path):
+    (tmp_path / "t.csv").write_text('"a","b","c"\n"x","y"\n')
+    rows = [tuple(r) for r in read_triples(spark, str(tmp_path)).collect()]
+    assert sorted(rows, key=str) == sorted([("a", "b", "c", None), (None, None, None, '"x","y"')], key=str)
+
+
+def test_lines_keep_breaks_and_backslashes(spark, tmp_path):
+    values = ["a\nb", "a\\nb", "\\", "\\\\n\r", "", "plain"]
+    write_lines(spark.createDataFrame([(v,) for v in values], "line string"), str(tmp_path / "l"))
+    back = spark.read.text(str(tmp_path / "l")).select(unescape_line(F.col("value")))
+    assert sorted(r[0] for r in back.collect()) == sorted(values)
