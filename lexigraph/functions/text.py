@@ -126,3 +126,13 @@ def contains_any(value, needles) -> Column:
     for n in needles:
         cond = cond | v.contains(n)
     return cond
+
+
+def characters(c) -> Column:
+    """The code points of a string as an array."""
+    return F.split(_col(c), "")
+
+
+def substring_at(chars: Column, start: Column, length: Column) -> Column:
+    """Characters of an array from ``start`` (from 1) as a string, without walking the text from its beginning."""
+    return F.array_join(F.slice(chars, start, length), "")

@@ -1,10 +1,10 @@
 """Term features: n-grams, term frequencies, IDF, TF-IDF, per-term scores.
 
-TF-IDF is computed relationally: term frequencies are an aggregate on
-(file, term), document frequencies an aggregate of that on term, and the two
-meet in one equi-join on term.  A hot term (say `the`, in every file) is
-split by adaptive execution's skew-join handling; the IDF side holds one row
-per term, so nothing is multiplied.
+A term is whatever the caller counts: words, lemmas or n-grams.  All rows of
+a term share one IDF, so scores per term come from a single aggregate of the
+term frequencies.  Only weights per (file, term) need a join; both of its
+sides are saved first, so that a hot term (say `the`, in every file) is split
+by adaptive execution.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexigraph.functions import text as T
+from lexigraph.runtime import saved
 
 HASH_BUCKETS = 1 << 20
 
@@ -27,35 +28,34 @@ def term_frequencies(terms: DataFrame) -> DataFrame:
     return terms.groupBy("file_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def inverse_document_frequencies(tf: DataFrame, n_docs: DataFrame) -> DataFrame:
-    """(term, df, idf) with idf = ln((N + 1) / (df + 1)).
+def file_ngrams(texts: DataFrame, n: int) -> DataFrame:
+    """(file_id, term) per window of ``n`` space-split words; a shorter file gives one window."""
+    words = texts.select("file_id", T.split_words("content").alias("w"))
+    return words.select("file_id", F.explode(ngrams(F.col("w"), n)).alias("g")).select("file_id", F.col("g.gram").alias("term"))
 
-    ``n_docs`` is a one-row frame holding ``n_docs``; the cross join is to
-    that single row.
-    """
-    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return dfreq.crossJoin(n_docs).select(
-        "term", "df", F.log((F.col("n_docs") + 1) / (F.col("df") + 1)).alias("idf")
-    )
 
+def term_scores(tf: DataFrame, texts: DataFrame) -> DataFrame:
+    """(term, idf, score_last, score_max, score_sum) with idf = ln((N + 1) / (df + 1)).
 
-def tfidf(texts: DataFrame, id_col: str = "file_id", text_col: str = "content") -> DataFrame:
-    """(file_id, term, tf, idf, tfidf); N counts every row, empty files too."""
-    tf = term_frequencies(file_terms(texts, id_col, text_col))
+    Scores are tf * idf in the file with the greatest id, at most, and in
+    sum.  N counts every row of ``texts``, empty files too; the cross join is
+    to that single number.
+    """
+    per_term = tf.groupBy("term").agg(
+        F.count(F.lit(1)).alias("df"), F.max_by("tf", "file_id").alias("last"), F.max("tf").alias("most"), F.sum("tf").alias("total"))
     n_docs = texts.agg(F.count(F.lit(1)).alias("n_docs"))
-    idf = inverse_document_frequencies(tf, n_docs)
-    return tf.join(idf, "term").select(
-        "file_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")
+    idf = F.log((F.col("n_docs") + 1) / (F.col("df") + 1))
+    return per_term.crossJoin(n_docs).withColumn("idf", idf).select(
+        "term", "idf", (F.col("last") * F.col("idf")).alias("score_last"), (F.col("most") * F.col("idf")).alias("score_max"),
+        (F.col("total") * F.col("idf")).alias("score_sum"),
     )
 
 
-def term_scores(weights: DataFrame, order_col: str = "file_id") -> DataFrame:
-    """One score per term: last document (greatest ``order_col``) wins; max and sum too."""
-    return weights.groupBy("term").agg(
-        F.max_by("tfidf", order_col).alias("score_last"),
-        F.max("tfidf").alias("score_max"),
-        F.sum("tfidf").alias("score_sum"),
-    )
+def tfidf(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """(file_id, term, tf, idf, tfidf) of the (file_id, term) occurrences ``terms`` in ``texts``."""
+    tf = saved(term_frequencies(terms), "term-frequencies")
+    idf = saved(term_scores(tf, texts).select("term", "idf"), "term-idf")
+    return tf.join(idf, "term").select("file_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 def top_terms(scores: DataFrame, k: int = 20, score_col: str = "score_last") -> DataFrame:
@@ -73,9 +73,9 @@ def top_terms(scores: DataFrame, k: int = 20, score_col: str = "score_last") ->
 
 def attach_term_scores(texts: DataFrame) -> DataFrame:
     """(file_id, pos, term, score): every word occurrence with its last-wins score."""
-    scores = term_scores(tfidf(texts)).select("term", F.col("score_last").alias("score"))
+    scores = term_scores(term_frequencies(file_terms(texts)), texts).select("term", F.col("score_last").alias("score"))
     occ = texts.select("file_id", F.posexplode(T.split_words("content")).alias("pos", "term"))
-    return occ.join(scores, "term").select("file_id", "pos", "term", "score")
+    return occ.join(saved(scores, "term-scores"), "term").select("file_id", "pos", "term", "score")
 
 
 def hashed_term_frequencies(texts: DataFrame, num_buckets: int = HASH_BUCKETS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""TF-IDF jobs: weights, per-term scores, top terms, n-grams, hashed counts."""
+"""TF-IDF jobs: weights of words, lemmas and word pairs, per-term scores, top terms, n-grams, hashed counts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.operators import annotate as A
 from lexigraph.operators import features as FE
 from lexigraph.plans.corpus_reports import WORDS_SQL_EXPR, materialize
 from lexigraph.sources.tables import Tables
@@ -24,7 +25,15 @@ FROM tf JOIN df USING (term), n
 
 def tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight of every (file, word) pair: tf times smoothed idf."""
-    return FE.tfidf(Tables(spark, base_dir).texts)
+    texts = Tables(spark, base_dir).texts
+    return FE.tfidf(FE.file_terms(texts), texts)
+
+
+def tfidf_lemma_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every (file, lemma) pair, so that all forms of a word count as one term."""
+    t = Tables(spark, base_dir)
+    lemmas = A.lemmatize(A.tokens(t.texts), t.senses, t.inflections)
+    return FE.tfidf(lemmas.select("file_id", F.col("lemma").alias("term")), t.texts)
 
 
 TERM_SCORES_SQL = f"""
@@ -34,9 +43,13 @@ FROM w GROUP BY term
 """
 
 
+def _word_scores(texts: DataFrame) -> DataFrame:
+    return FE.term_scores(FE.term_frequencies(FE.file_terms(texts)), texts)
+
+
 def term_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """One score per term: last document wins, plus maximum and sum."""
-    return FE.term_scores(FE.tfidf(Tables(spark, base_dir).texts))
+    return _word_scores(Tables(spark, base_dir).texts).drop("idf")
 
 
 TFIDF_TOP_TERMS_SQL = f"""
@@ -48,7 +61,7 @@ FROM s ORDER BY score DESC, term ASC LIMIT 20
 
 def tfidf_top_terms(spark: SparkSession, base_dir: str, k: int = 20, out_dir: str | None = None) -> DataFrame:
     """The 20 highest last-wins scores, written as ``term score`` lines."""
-    top = FE.top_terms(FE.term_scores(FE.tfidf(Tables(spark, base_dir).texts)), k)
+    top = FE.top_terms(_word_scores(Tables(spark, base_dir).texts), k)
     result, root = materialize(top, "tfidf_top_terms", out_dir)
     write_lines(
         result.orderBy("rank").select(F.format_string("(%s,%s)", "term", "score").alias("line")),
@@ -95,3 +108,16 @@ UNION ALL SELECT file_id, n::INTEGER, idx, gram, size FROM short_windows
 def ngrams_upto(spark: SparkSession, base_dir: str) -> DataFrame:
     """All 1-, 2- and 3-word windows of every file, shorter first."""
     return FE.ngrams_upto(Tables(spark, base_dir).texts, 3)
+
+
+TFIDF_PAIR_WEIGHTS_SQL = f"""
+WITH tf AS (SELECT file_id, gram AS term, count(*)::BIGINT AS tf FROM ({NGRAMS_UPTO_SQL}) WHERE n = 2 GROUP BY ALL),
+idf AS (SELECT term, ln(((SELECT count(*) FROM texts) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY term)
+SELECT file_id, term, tf, idf, tf * idf AS tfidf FROM tf JOIN idf USING (term)
+"""
+
+
+def tfidf_pair_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every (file, pair of neighbouring words)."""
+    texts = Tables(spark, base_dir).texts
+    return FE.tfidf(FE.file_ngrams(texts, 2), texts)

@@ -97,6 +97,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """The table written below the checkpoint root and read again.
+
+    Unlike the result of an aggregate, a table read from files is shuffled
+    anew for a join, so adaptive execution can split the join's hot keys.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast hint for a lookup table, only after checking its size.
 

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexigraph.functions import text as TX
+
 SECTION_TYPE = T.ArrayType(T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("text", T.StringType()),
@@ -229,49 +231,34 @@ def select_records_by_id(medline: DataFrame, payloads: DataFrame) -> DataFrame:
     return medline.join(requested_ids(payloads), "pmid", "left_semi").select("article_id", "pmid", "version")
 
 
-# Key length of the prefix equi-join between texts and dictionary mentions.
-PREFIX_KEY = 3
 ALNUM = r"^[\p{L}\p{N}]$"
 
 
 def tag_concepts(sections: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(article_id, section_idx, start, end, mention, type, concept_id) of dictionary matches.
 
-    Candidate starts are positions whose previous character is not a letter
-    or digit.  Mentions are matched by an equi-join on their first
-    ``PREFIX_KEY`` characters (or their whole text when shorter), then
-    confirmed by comparing the full substring and the character after it.
+    Candidates are the stretches of a text that are as long as some mention
+    and have no letter or digit on either side.  They meet the dictionary in
+    an equi-join on the whole stretch; the text itself is never shuffled.
     Overlaps are settled with window functions over each section's spans:
     a span goes when an earlier-sorted span reaches at least as far (strict
     containment), or when the previous span of the same length overlaps it.
     """
-    text = F.col("text")
-    starts = sections.select(
-        "article_id", "section_idx", "text",
-        F.explode(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))).alias("p"),
-    ).where(F.length(text) > 0)
-    prev = F.substring(text, F.col("p") - 1, 1)
-    starts = starts.where((F.col("p") == 1) | ~prev.rlike(ALNUM))
-    entries = dictionary.where(F.length("mention") > 0).select(
-        "mention", "type", "concept_id", F.length("mention").alias("len"),
-        F.substring("mention", 1, PREFIX_KEY).alias("key"),
-    )
-    parts = []
-    for key_len in range(1, PREFIX_KEY + 1):
-        side = entries.where(F.length("key") == key_len)
-        keyed = starts.select("*", F.substring(text, F.col("p"), key_len).alias("key"))
-        parts.append(keyed.join(side, "key"))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    after = F.substring(text, F.col("p") + F.col("len"), 1)
-    cand = cand.where(
-        (F.substring(text, F.col("p"), F.col("len")) == F.col("mention"))
-        & ((F.col("p") + F.col("len") > F.length(text)) | ~after.rlike(ALNUM))
-    ).select(
-        "article_id", "section_idx", (F.col("p") - 1).cast("int").alias("start"),
-        (F.col("p") - 1 + F.col("len")).cast("int").alias("end"), "mention", "type", "concept_id",
-    )
+    entries = dictionary.where(F.length("mention") > 0).select("mention", "type", "concept_id")
+    # One number per length, however many mentions there are.
+    lengths = F.array(*(F.lit(r["n"]) for r in entries.select(F.length("mention").alias("n")).distinct().collect())).cast("array<int>")
+    chars, edge = F.col("chars"), F.col("edge")
+    split = sections.where(F.length("text") > 0).select("article_id", "section_idx", TX.characters("text").alias("chars"))
+    # edge[i] tells whether a mention may begin after, or end before, character i (from 1); both ends of the text count.
+    split = split.select("*", F.concat(
+        F.array(F.lit(True)), F.transform(chars, lambda c: ~c.rlike(ALNUM)), F.array(F.lit(True))).alias("edge"))
+    starts = F.filter(F.sequence(F.lit(1), F.size(chars)), lambda at: F.get(edge, at - 1))
+    stretches = F.flatten(F.transform(starts, lambda at: F.transform(
+        F.filter(lengths, lambda n: F.coalesce(F.get(edge, at + n), F.lit(False))),
+        lambda n: F.struct((at - 1).alias("start"), (at - 1 + n).alias("end"), TX.substring_at(chars, at, n).alias("mention")),
+    )))
+    cand = split.select("article_id", "section_idx", F.explode(stretches).alias("s")).select("article_id", "section_idx", "s.*").join(
+        entries, "mention").select("article_id", "section_idx", "start", "end", "mention", "type", "concept_id")
     spans = cand.select("article_id", "section_idx", "start", "end").distinct()
     by_start = Window.partitionBy("article_id", "section_idx").orderBy(F.col("start"), F.col("end").desc()).rowsBetween(
         Window.unboundedPreceding, -1

@@ -1,8 +1,12 @@
 """Corpus and TF-IDF jobs against their DuckDB statements, on the sf0.01 tables."""
 
+import math
+from collections import Counter
+
 import pytest
 
 from compare import assert_same
+from lexigraph.plans import annotation_queries as AQ
 from lexigraph.plans import corpus_reports as CR
 from lexigraph.plans import term_weights as TW
 
@@ -20,6 +24,7 @@ CASES = [
     (CR.lexicon_coverage, CR.LEXICON_COVERAGE_SQL),
     (CR.term_rarity, CR.TERM_RARITY_SQL),
     (TW.tfidf_weights, TW.TFIDF_WEIGHTS_SQL),
+    (TW.tfidf_pair_weights, TW.TFIDF_PAIR_WEIGHTS_SQL),
     (TW.term_scores, TW.TERM_SCORES_SQL),
     (TW.tfidf_top_terms, TW.TFIDF_TOP_TERMS_SQL),
     (TW.attach_term_scores, TW.ATTACH_TERM_SCORES_SQL),
@@ -30,3 +35,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_dir, job, sql):
     assert_same(job(spark, sf_dir), sf_dir, sql)
+
+
+def test_lemma_weights_add_up_the_forms_of_a_word(spark, sf_dir):
+    """Against plain counting over the lemmas of every token."""
+    lemmas = AQ.lemmatize(spark, sf_dir).select("file_id", "lemma").collect()
+    n_docs = spark.read.parquet(f"{sf_dir}/texts.parquet").count()
+    tf = Counter((r.file_id, r.lemma) for r in lemmas)
+    df = Counter(lemma for _, lemma in tf)
+    got = {(r.file_id, r.term): r.tfidf for r in TW.tfidf_lemma_weights(spark, sf_dir).collect()}
+    assert got.keys() == tf.keys()
+    assert all(abs(got[k] - n * math.log((n_docs + 1) / (df[k[1]] + 1))) < 1e-9 for k, n in tf.items())

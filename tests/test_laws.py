@@ -47,7 +47,7 @@ def test_relational_idf_equals_ml_idf(spark, sf_dir):
     cv = CountVectorizer(inputCol="w", outputCol="tf", minDF=1.0, vocabSize=1 << 24).fit(docs)
     idf = IDF(inputCol="tf", outputCol="x").fit(cv.transform(docs)).idf.toArray()
     ml = dict(zip(cv.vocabulary, idf))
-    ours = {r.term: r.idf for r in FE.tfidf(texts).select("term", "idf").distinct().collect()}
+    ours = {r.term: r.idf for r in FE.tfidf(FE.file_terms(texts), texts).select("term", "idf").distinct().collect()}
     assert ours.keys() == ml.keys()
     assert all(abs(ours[t] - ml[t]) < 1e-9 for t in ours)
 

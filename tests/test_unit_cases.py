@@ -54,11 +54,11 @@ def test_camel_case_and_cleaning(spark):
 
 def test_idf_and_scores(spark):
     texts = spark.createDataFrame([(1, "a a b"), (2, "a c c"), (3, "a c")], "file_id long, content string")
-    w = {(r.file_id, r.term): r for r in FE.tfidf(texts).collect()}
+    w = {(r.file_id, r.term): r for r in FE.tfidf(FE.file_terms(texts), texts).collect()}
     assert abs(w[(1, "a")].idf) < 1e-12
     assert abs(w[(1, "b")].idf - math.log(4 / 2)) < 1e-9
     assert abs(w[(2, "c")].tfidf - 2 * math.log(4 / 3)) < 1e-9
-    s = {r.term: r for r in FE.term_scores(FE.tfidf(texts)).collect()}
+    s = {r.term: r for r in FE.term_scores(FE.term_frequencies(FE.file_terms(texts)), texts).collect()}
     assert abs(s["c"].score_last - math.log(4 / 3)) < 1e-9
     assert abs(s["c"].score_max - 2 * math.log(4 / 3)) < 1e-9
 
