@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.plans.corpus_reports import materialize
-from lexigraph.runtime import cut_lineage, output_dir
+from lexigraph.runtime import output_dir, saved
 from lexigraph.sources import biomed as B
 from lexigraph.sources.tables import Tables
 from lexigraph.sources.text_files import write_pairs
@@ -34,19 +34,16 @@ FROM medline GROUP BY pmid
 def medline_latest_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current delivery per article number.
 
-    Deliveries are merged year by year of receipt into a delivery table
-    keyed by article_id (re-applying a year changes nothing); the current
-    record per pmid is the highest version, then the latest receipt, then
-    the largest article_id, so a late lower version never wins.
+    Deliveries are merged year by year of receipt into a table of current
+    records keyed by pmid, written anew for each year.  Deliveries without a
+    date form the first batch.
     """
     medline = Tables(spark, base_dir).medline.select("article_id", "pmid", "version", "received")
-    years = sorted(r["y"] for r in medline.select(F.year("received").alias("y")).distinct().collect())
-    state = None
-    for y in years:
-        state = cut_lineage(B.delivery_upsert(state, medline.where(F.year("received") == y)))
-    if state is None:
-        state = medline.limit(0)
-    return B.current_records(state)
+    year = F.coalesce(F.year("received"), F.lit(0))
+    current = None
+    for y in sorted(r["y"] for r in medline.select(year.alias("y")).distinct().collect()):
+        current = saved(B.merge_deliveries(current, medline.where(year == y), y), "current-records")
+    return B.current_records(B.merge_deliveries(None, medline, 0) if current is None else current)
 
 
 PUBTATOR_DOCUMENTS_SQL = """

@@ -111,24 +111,28 @@ def medline_quarantine(medline: DataFrame) -> DataFrame:
     return medline.where(abstract_sections("xml").isNull()).select("article_id", "pmid", "xml")
 
 
-def delivery_upsert(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch of deliveries into the delivery table, keyed by article_id.
+def merge_deliveries(current: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
+    """Merge a numbered batch of deliveries into the table of current records, keyed by ``pmid``.
 
-    Re-applying a batch changes nothing, since a delivery is stored once per
-    article_id.
+    ``latest`` is the delivery with the highest version, then the latest
+    receipt, then the largest id, so a late lower version replaces nothing.
+    ``counts`` holds each batch's deliveries under its number, so a batch
+    merged again changes nothing either.
     """
-    rows = batch.select("article_id", "pmid", "version", "received")
-    merged = rows if state is None else state.unionByName(rows)
-    return merged.dropDuplicates(["article_id"])
-
-
-def current_records(deliveries: DataFrame) -> DataFrame:
-    """(pmid, article_id, version, received, deliveries): highest version, then latest, then largest id."""
-    best = deliveries.groupBy("pmid").agg(
-        F.max(F.struct("version", "received", "article_id")).alias("b"),
-        F.count(F.lit(1)).alias("deliveries"),
-    )
-    return best.select("pmid", "b.article_id", "b.version", "b.received", "deliveries")
+    rows = batch.groupBy("pmid").agg(
+        F.max(F.struct("version", "received", "article_id")).alias("latest"), F.count(F.lit(1)).alias("n")
+    ).select("pmid", "latest", F.create_map(F.lit(batch_no), F.col("n")).alias("counts"))
+    if current is None:
+        return rows
+    others = current.withColumn("counts", F.map_filter("counts", lambda b, _: b != batch_no))
+    return others.unionByName(rows).groupBy("pmid").agg(
+        F.max("latest").alias("latest"), F.map_from_entries(F.flatten(F.collect_list(F.map_entries("counts")))).alias("counts"))
+
+
+def current_records(current: DataFrame) -> DataFrame:
+    """(pmid, article_id, version, received, deliveries) of the table of current records."""
+    deliveries = F.aggregate(F.map_values("counts"), F.lit(0).cast("long"), lambda total, n: total + n)
+    return current.select("pmid", "latest.article_id", "latest.version", "latest.received", deliveries.alias("deliveries"))
 
 
 # ---------------------------------------------------------------- PubTator

@@ -2,6 +2,7 @@
 
 import re
 import xml.dom.minidom
+from datetime import datetime
 
 import duckdb
 import pytest
@@ -124,3 +125,15 @@ def test_tag_concepts_match_scan(spark, sf_dir):
                     want.add((article_id, idx, s, e, mention, typ, cid))
     got = {tuple(r) for r in BQ.tag_concepts(spark, sf_dir).collect()}
     assert got == want and want
+
+
+def test_replayed_and_late_deliveries_change_nothing(spark):
+    kind = "article_id long, pmid string, version int, received timestamp_ntz"
+    day = lambda n: datetime(2020, 1, n)
+    first = spark.createDataFrame([(1, "a", 2, day(2)), (2, "b", 1, day(1)), (3, None, 1, None)], kind)
+    late = spark.createDataFrame([(4, "a", 1, day(9)), (5, "b", 1, day(3))], kind)
+    once = B.merge_deliveries(B.merge_deliveries(None, first, 1), late, 2)
+    again = B.merge_deliveries(B.merge_deliveries(once, first, 1), late, 2)
+    want = {("a", 1, 2, day(2), 2), ("b", 5, 1, day(3), 2), (None, 3, 1, None, 1)}
+    assert {tuple(r) for r in B.current_records(once).collect()} == want
+    assert {tuple(r) for r in B.current_records(again).collect()} == want
