@@ -45,7 +45,18 @@ def _line(section: int, text: Column) -> Column:
     return F.struct(F.lit(section).alias("section"), text.alias("line"))
 
 
-def _rule_atoms(side: Column) -> Column:
+def _is_function(atom: Column) -> Column:
+    return atom["predicate"].startswith("builtin:")
+
+
+def _property_kind(atom: Column, body: Column) -> Column:
+    """DataProperty when the atom's value also goes into or comes out of a function of the rule, else ObjectProperty."""
+    values = F.flatten(F.transform(F.filter(body, _is_function), lambda x: x["args"]))
+    is_data = F.coalesce(F.array_contains(values, F.get(atom["args"], 1)), F.lit(False))
+    return F.when(is_data, F.lit("DataProperty")).otherwise(F.lit("ObjectProperty"))
+
+
+def _rule_atoms(side: Column, body: Column) -> Column:
     def arg(a):
         return F.when(a.startswith("?"), F.concat(F.lit("Variable(var:"), F.substr(a, F.lit(2)), F.lit(")"))).otherwise(a)
 
@@ -53,8 +64,8 @@ def _rule_atoms(side: Column) -> Column:
         args = F.transform(x["args"], arg)
         kind = (
             F.when(x["predicate"] == "rdf:type", F.lit("ClassAtom"))
-            .when(x["predicate"].startswith("builtin:"), F.lit("BuiltInAtom"))
-            .otherwise(F.lit("ObjectPropertyAtom"))
+            .when(_is_function(x), F.lit("BuiltInAtom"))
+            .otherwise(F.concat(_property_kind(x, body), F.lit("Atom")))
         )
         head = F.when(x["predicate"] == "rdf:type", F.get(x["args"], 1)).otherwise(x["predicate"])
         rest = F.when(x["predicate"] == "rdf:type", F.slice(args, 1, 1)).otherwise(args)
@@ -115,11 +126,18 @@ def ontology_lines(
     )
     rule_lines = rules.select(
         F.lit(SECTION_RULES).alias("section"),
-        F.concat(F.lit("DLSafeRule(Body("), _rule_atoms(F.col("body")), F.lit(") Head("), _rule_atoms(F.col("head")),
+        F.concat(F.lit("DLSafeRule(Body("), _rule_atoms(F.col("body"), F.col("body")), F.lit(") Head("), _rule_atoms(F.col("head"), F.col("body")),
                  F.lit("))")).alias("line"),
     )
+    # Properties that only rules give values to are declared too.
+    derived = rules.select("body", F.explode("head").alias("x")).where(
+        ~F.col("x.predicate").isin("rdf:type", "owl:sameAs") & ~_is_function(F.col("x"))
+    ).select(
+        F.lit(SECTION_DECLARATIONS).alias("section"),
+        F.concat(F.lit("Declaration("), _property_kind(F.col("x"), F.col("body")), F.lit("("), F.col("x.predicate"), F.lit("))")).alias("line"),
+    )
     return (
-        head.unionByName(declarations).unionByName(class_decl).unionByName(sub).unionByName(eq)
+        head.unionByName(declarations).unionByName(derived).unionByName(class_decl).unionByName(sub).unionByName(eq)
         .unionByName(assertions).unionByName(rule_lines).distinct()
     )
 

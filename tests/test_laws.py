@@ -1,5 +1,7 @@
 """Laws for jobs whose exact output is left open: hashed frequencies and the ontology document."""
 
+import re
+
 import duckdb
 from pyspark.sql import functions as F
 
@@ -36,6 +38,17 @@ def test_ontology_document_shape(spark, sf_dir):
     assert sum(1 for ln in lines if ln.startswith("DLSafeRule(")) == n_rules
 
 
+def test_properties_keep_one_kind_and_prefixes_are_declared(spark, sf_dir):
+    lines = [r.line for r in OQ.write_ontology(spark, sf_dir).collect()]
+    used = {kind: {m for ln in lines for m in re.findall(rf"{kind}(?:Atom|Assertion)?\((\S+?)[ )]", ln) if ":" in m}
+            for kind in ("ObjectProperty", "DataProperty")}
+    assert "kg:hasBirthYear" in used["DataProperty"]
+    assert not used["ObjectProperty"] & used["DataProperty"]
+    declared = {m for ln in lines for m in re.findall(r"^Prefix\((\w+):=", ln)}
+    names = {n for kind in used.values() for n in kind} | {m for ln in lines for m in re.findall(r"BuiltInAtom\((\S+)", ln)}
+    assert {n.split(":")[0] for n in names} <= declared
+
+
 def test_relational_idf_equals_ml_idf(spark, sf_dir):
     from pyspark.ml.feature import IDF, CountVectorizer
 
