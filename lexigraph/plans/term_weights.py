@@ -121,3 +121,17 @@ def tfidf_pair_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight of every (file, pair of neighbouring words)."""
     texts = Tables(spark, base_dir).texts
     return FE.tfidf(FE.file_ngrams(texts, 2), texts)
+
+
+NGRAM_TFIDF_SQL = f"""
+WITH tf AS (SELECT file_id, gram, count(*)::BIGINT AS tf FROM ({NGRAMS_UPTO_SQL}) GROUP BY ALL),
+idf AS (SELECT gram, ln(((SELECT count(*) FROM texts) + 1) / (count(*) + 1)) AS idf FROM tf GROUP BY gram)
+SELECT file_id, gram, tf, idf, tf * idf AS tfidf FROM tf JOIN idf USING (gram)
+"""
+
+
+def ngram_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TF-IDF weight of every one- to three-word phrase in every file."""
+    texts = Tables(spark, base_dir).texts
+    grams = FE.ngrams_upto(texts, 3).select("file_id", F.col("gram").alias("term"))
+    return FE.tfidf(grams, texts).withColumnRenamed("term", "gram")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "texts", "medline", "payloads", "triples", "facts", "class_axioms", "rules",
-    "senses", "synsets", "pointers", "inflections", "verb_frames",
+    "senses", "synsets", "pointers", "inflections", "verb_frames", "annotated_tokens", "lexicon_files",
 )
 
 

@@ -7,7 +7,7 @@ import duckdb
 
 TABLE_NAMES = (
     "texts", "medline", "payloads", "triples", "facts", "class_axioms", "rules",
-    "senses", "synsets", "pointers", "inflections", "verb_frames",
+    "senses", "synsets", "pointers", "inflections", "verb_frames", "annotated_tokens", "lexicon_files",
 )
 
 
