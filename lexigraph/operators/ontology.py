@@ -18,7 +18,7 @@ string, so fact identity ("nulls equal") is a plain equi-join key.
 from __future__ import annotations
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +43,8 @@ DEFAULT_MAX_ROUNDS = 50
 CHECKPOINT_EVERY = 4
 # An integer literal: optional sign and decimal digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A decimal literal: digits with an optional sign and point.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def _tagged(df: DataFrame) -> DataFrame:
@@ -208,38 +210,91 @@ def _atom_frame(source: DataFrame, atom: Atom, idx: int) -> DataFrame:
     return df.select(*cols)
 
 
-def _apply_builtin(df: DataFrame, atom: Atom, this_year: int) -> DataFrame:
-    if atom.predicate == THIS_YEAR:
-        (t,) = atom.args
-        v, d, l = _var_cols(t)
-        if v in df.columns:
-            return df.where((F.col(v) == str(this_year)) & (F.col(d) == XSD_INTEGER))
-        return df.withColumns({v: F.lit(str(this_year)), d: F.lit(XSD_INTEGER), l: F.lit(NULL_TAG)})
-    if atom.predicate == SUBTRACT:
-        a, b, c = atom.args
-
-        def num(arg):
-            if is_variable(arg):
-                col = F.trim(F.col(_var_cols(arg)[0]))
-            else:
-                col = F.trim(F.lit(arg))
-            return F.when(col.rlike(INTEGER_PATTERN), col).try_cast("bigint")
-
-        diff = num(b) - num(c)
-        df = df.where(diff.isNotNull())
-        if is_variable(a):
-            v, d, l = _var_cols(a)
-            if v in df.columns:
-                return df.where(num(a) == diff)
-            return df.withColumns({v: diff.cast("string"), d: F.lit(XSD_INTEGER), l: F.lit(NULL_TAG)})
-        return df.where(num(a) == diff)
-    raise ValueError(f"unknown rule function {atom.predicate}")
-
-
-def _rule_bindings(rule: Rule, known: DataFrame, delta: DataFrame, delta_pos: int, this_year: int) -> DataFrame:
+# A function that rule bodies call.  It takes one argument per place: the text
+# of a bound variable or constant as a column, or None for an unbound variable.
+# It returns whether the call holds, and a (text, datatype) for each place that it binds.
+RuleFunction = Callable[..., tuple[Column, dict[int, tuple[Column, str]]]]
+# Prefixes that mark a body atom as a function call.
+FUNCTION_PREFIXES = ("builtin:", "fn:")
+
+
+def _integer(c: Column) -> Column:
+    text = F.trim(c)
+    return F.when(text.rlike(INTEGER_PATTERN), text).try_cast("bigint")
+
+
+def decimal_number(c: Column) -> Column:
+    """The number that a text states in digits, with an optional sign and point; else null."""
+    text = F.trim(c)
+    return F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
+
+
+def subtract(a: Column | None, b: Column, c: Column) -> tuple[Column, dict]:
+    """Binds or tests a = b - c; fails unless b and c are integers."""
+    difference = _integer(b) - _integer(c)
+    if a is None:
+        return difference.isNotNull(), {0: (difference.cast("string"), XSD_INTEGER)}
+    return _integer(a) == difference, {}
+
+
+def builtin_functions(this_year: int) -> dict[str, RuleFunction]:
+    """The functions that every rule may call."""
+    return {
+        THIS_YEAR: lambda _: (F.lit(True), {0: (F.lit(str(this_year)), XSD_INTEGER)}),
+        SUBTRACT: subtract,
+    }
+
+
+def is_call(atom: Atom) -> bool:
+    return atom.predicate.startswith(FUNCTION_PREFIXES)
+
+
+def check_calls(rules: Sequence[Rule], functions: Mapping[str, RuleFunction]) -> None:
+    """Raise ``ValueError`` for a rule that calls an unregistered function, or a function whose name is no call."""
+    for name in functions:
+        if not name.startswith(FUNCTION_PREFIXES):
+            raise ValueError(f"name of function {name} must start with one of {FUNCTION_PREFIXES}")
+    for rule in rules:
+        for atom in rule.body:
+            if is_call(atom) and atom.predicate not in functions:
+                raise ValueError(f"rule {rule.rule_id} calls the unregistered function {atom.predicate}")
+
+
+def _call_function(df: DataFrame, atom: Atom, function: RuleFunction) -> DataFrame:
+    """Bindings for which the call holds, with the variables that it binds.
+
+    A variable that is bound already keeps its value: the function must then
+    give the same one.
+    """
+    def argument(arg: str) -> Column | None:
+        if not is_variable(arg):
+            return F.lit(arg)
+        name = _var_cols(arg)[0]
+        return F.col(name) if name in df.columns else None
+
+    holds, binds = function(*(argument(a) for a in atom.args))
+    new = {}
+    for place, (text, datatype) in binds.items():
+        arg = atom.args[place]
+        if not is_variable(arg):
+            holds = holds & (text == arg)
+            continue
+        value, kind, lang = _var_cols(arg)
+        if value in df.columns:
+            holds = holds & (F.col(value) == text) & (F.col(kind) == datatype)
+        elif value in new:
+            holds = holds & (new[value] == text)
+        else:
+            new |= {value: text, kind: F.lit(datatype), lang: F.lit(NULL_TAG)}
+    return df.where(holds).withColumns(new) if new else df.where(holds)
+
+
+def _rule_bindings(
+    rule: Rule, known: DataFrame, delta: DataFrame, delta_pos: int, functions: Mapping[str, RuleFunction]
+) -> DataFrame:
     """Bindings of a rule body with atom ``delta_pos`` read from the delta."""
-    atoms = [a for a in rule.body if not a.predicate.startswith("builtin:")]
-    builtins = [a for a in rule.body if a.predicate.startswith("builtin:")]
+    atoms = [a for a in rule.body if not is_call(a)]
+    calls = [a for a in rule.body if is_call(a)]
     df = None
     for i, atom in enumerate(atoms):
         part = _atom_frame(delta if i == delta_pos else known, atom, i)
@@ -250,8 +305,8 @@ def _rule_bindings(rule: Rule, known: DataFrame, delta: DataFrame, delta_pos: in
         if not shared:
             raise ValueError(f"rule {rule.rule_id}: body atom {atom.predicate} shares no variable with earlier atoms")
         df = df.join(part, shared)
-    for b in builtins:
-        df = _apply_builtin(df, b, this_year)
+    for call in calls:
+        df = _call_function(df, call, functions[call.predicate])
     return df
 
 
@@ -280,6 +335,14 @@ def _rule_heads(rule: Rule, bindings: DataFrame) -> DataFrame:
     return result
 
 
+def derive_once(facts: DataFrame, rules: Sequence[Rule], functions: Mapping[str, RuleFunction]) -> DataFrame:
+    """Distinct facts that the rules derive from the given facts alone, without further rounds."""
+    check_calls(rules, functions)
+    known = _tagged(distinct_facts(facts))
+    heads = [_rule_heads(rule, _rule_bindings(rule, known, known, -1, functions)).select(*FACT_COLS) for rule in rules]
+    return _union_all(heads).distinct()
+
+
 def _derivations(df: DataFrame, rule: str, premises: Column) -> DataFrame:
     return df.select(*FACT_COLS, F.lit(rule).alias("rule"), premises.alias("premises"))
 
@@ -315,6 +378,7 @@ def materialize_facts(
     rules: DataFrame | None,
     this_year: int | None = None,
     max_rounds: int = DEFAULT_MAX_ROUNDS,
+    functions: Mapping[str, RuleFunction] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The closure and its lineage.
 
@@ -322,7 +386,8 @@ def materialize_facts(
     ``asserted``; the lineage has, for each inferred fact, the ``round``,
     ``rule`` and ``premises`` of its first derivation (the smallest rule
     label and premise list within that round).  Raises ``RuntimeError`` when
-    ``max_rounds`` pass without reaching the fixpoint.
+    ``max_rounds`` pass without reaching the fixpoint.  ``functions`` are the
+    caller's own rule functions by name, beside the built-in ones.
     """
     if this_year is None:
         this_year = datetime.date.today().year
@@ -331,6 +396,8 @@ def materialize_facts(
     bases, conds = definitions(class_axioms)
     n_conds = conds.groupBy("cls").agg(F.count(F.lit(1)).alias("need"))
     rule_list = load_rules(rules) if rules is not None else []
+    functions = builtin_functions(this_year) | dict(functions or {})
+    check_calls(rule_list, functions)
 
     known = asserted
     delta = asserted
@@ -408,13 +475,13 @@ def materialize_facts(
         # rounds give each atom whose predicate is in the delta a turn as
         # the delta side.
         for rule in rule_list:
-            atoms = [a for a in rule.body if not a.predicate.startswith("builtin:")]
+            atoms = [a for a in rule.body if not is_call(a)]
             if rnd == 1:
-                derived.append(_rule_heads(rule, _rule_bindings(rule, known, delta, -1, this_year)))
+                derived.append(_rule_heads(rule, _rule_bindings(rule, known, delta, -1, functions)))
                 continue
             for pos, atom in enumerate(atoms):
                 if atom.predicate in preds:
-                    derived.append(_rule_heads(rule, _rule_bindings(rule, known, delta, pos, this_year)))
+                    derived.append(_rule_heads(rule, _rule_bindings(rule, known, delta, pos, functions)))
         if not derived:
             closure = _flag_asserted(known, asserted)
             lineage = _empty_lineage(known) if not lineage_parts else _union_all(lineage_parts)
@@ -497,6 +564,56 @@ def entailed(closure: DataFrame, candidates: DataFrame) -> DataFrame:
     ).select("subject", "predicate", "object", F.coalesce("hit", F.lit(False)).alias("entailed"))
 
 
+def match_pattern(closure: DataFrame, pattern: Sequence[Atom]) -> DataFrame:
+    """Distinct bindings of the variables in a pattern of linked facts, one column per variable.
+
+    An atom ``Atom("kg:produces", ("?project", "?model"))`` matches the facts of
+    its predicate; a name without ``?`` must be equal.  Each atom after the
+    first shares a variable with an earlier one.
+    """
+    known = _tagged(closure)
+    found = _rule_bindings(Rule(0, tuple(pattern), ()), known, known, -1, {})
+    names = dict.fromkeys(a for atom in pattern for a in atom.args if is_variable(a))
+    return found.select(*(F.col(_var_cols(n)[0]).alias(n[1:]) for n in names)).distinct()
+
+
+def greatest_number(closure: DataFrame, predicate: str) -> DataFrame:
+    """(subject, value): the greatest decimal number that each subject has under ``predicate``."""
+    number = decimal_number(F.col("object"))
+    return closure.where(F.col("predicate") == predicate).groupBy("subject").agg(F.max(number).alias("value"))
+
+
+def declare_entities(facts: DataFrame, class_axioms: DataFrame) -> DataFrame:
+    """(name, kind, classes) of everything that the facts and class axioms mention.
+
+    Kinds are ``class``, ``individual``, ``object_property`` and
+    ``data_property``; a name may have several.  ``classes`` lists an
+    individual's stated classes in order and is null for other kinds.
+    """
+    def entry(kind: str, name: Column, wanted: Column, cls: Column | None = None) -> Column:
+        cls = F.lit(None).cast("string") if cls is None else cls
+        return F.struct(F.when(wanted, name).alias("name"), F.lit(kind).alias("kind"), cls.alias("cls"))
+
+    always = F.lit(True)
+    is_type = F.col("predicate") == RDF_TYPE
+    own = ~F.col("predicate").rlike("^(rdf|rdfs|owl):")
+    link = F.col("datatype").isNull()
+    from_facts = F.array(
+        entry("class", F.col("object"), is_type),
+        entry("individual", F.col("subject"), always, F.when(is_type, F.col("object"))),
+        entry("individual", F.col("object"), link & ~is_type),
+        entry("object_property", F.col("predicate"), own & link),
+        entry("data_property", F.col("predicate"), own & ~link),
+    )
+    from_axioms = F.array(
+        entry("class", F.col("cls"), always), entry("class", F.col("super_cls"), always),
+        entry("individual", F.col("value"), always), entry("object_property", F.col("predicate"), own),
+    )
+    entries = facts.select(F.explode(from_facts).alias("e")).unionByName(class_axioms.select(F.explode(from_axioms).alias("e")))
+    classes = F.when(F.col("kind") == "individual", F.array_sort(F.collect_set("cls")))
+    return entries.select("e.*").where(F.col("name").isNotNull()).groupBy("name", "kind").agg(classes.alias("classes"))
+
+
 def localized_labels(facts: DataFrame, langs: Sequence[str], predicate: str = RDFS_LABEL) -> DataFrame:
     """(subject, label, lang_used): the label in the first preferred language, else untagged.
 

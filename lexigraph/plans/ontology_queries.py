@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import ontology as O
@@ -33,6 +33,23 @@ CANDIDATE_REGIONS = (
 )
 CANDIDATE_CLASS = "kg:ChildOfMarriedParents"
 PREFERRED_LANGS = ("en", "cs")
+ACCURACY_PROPERTY = "kg:hasAccuracy"
+# Authors from a region, their projects and the tuned models those made.
+AUTHORS_OF_MODELS = (
+    O.Atom(O.RDF_TYPE, ("?project", PROJECT_CLASS)),
+    O.Atom("kg:produces", ("?project", "?model")),
+    O.Atom(O.RDF_TYPE, ("?model", "kg:TunedModel")),
+    O.Atom("kg:hasAuthor", ("?project", "?author")),
+    O.Atom(LOCATION_PROPERTY, ("?author", "?region")),
+    O.Atom(O.RDF_TYPE, ("?region", REGION_CLASS)),
+)
+# Rules over registered functions: parts of project names, and models of high accuracy.
+FUNCTION_RULES = (
+    O.Rule(1, (O.Atom(O.RDF_TYPE, ("?x", PROJECT_CLASS)), O.Atom("fn:iriParts", ("?x", "_", "?p", "?i"))),
+           (O.Atom("kg:hasStem", ("?x", "?p")), O.Atom("kg:hasId", ("?x", "?i")))),
+    O.Rule(2, (O.Atom(ACCURACY_PROPERTY, ("?x", "?v")), O.Atom("fn:atLeast", ("?v", "0.9"))),
+           (O.Atom(O.RDF_TYPE, ("?x", "kg:AccurateModel")),)),
+)
 
 
 def closure_and_lineage(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -101,6 +118,66 @@ def entailed(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.entailed(closure, located.unionByName(typed))
 
 
+def answer_graph_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which authors from which region built which tuned models, and how accurate those are."""
+    closure, _ = closure_and_lineage(spark, base_dir)
+    accuracy = O.greatest_number(closure, ACCURACY_PROPERTY).withColumnsRenamed({"subject": "model", "value": "accuracy"})
+    return O.match_pattern(closure, AUTHORS_OF_MODELS).join(accuracy, "model", "left").select(
+        "author", "region", "project", "model", "accuracy")
+
+
+def split_name(name: Column, separator: Column, before: Column | None, after: Column | None):
+    """Rule function: binds the text before and after the first separator; fails without one."""
+    at = F.position(separator, name)
+    left, right = F.substring(name, F.lit(1), at - 1), F.substr(name, at + F.length(separator))
+    return at > 0, {2: (left, "xsd:string"), 3: (right, "xsd:string")}
+
+
+def at_least(value: Column, least: Column):
+    """Rule function: holds for a decimal number that is no smaller than ``least``."""
+    return O.decimal_number(value) >= least.cast("double"), {}
+
+
+RULE_FUNCTIONS_SQL = r"""
+WITH f AS (SELECT DISTINCT subject AS x, predicate, object, trim(object) AS v FROM facts),
+p AS (SELECT x, instr(x, '_') AS i FROM f WHERE predicate = 'rdf:type' AND object = 'kg:Project' AND instr(x, '_') > 0)
+SELECT DISTINCT x AS subject, 'kg:hasStem' AS predicate, substr(x, 1, i - 1) AS object, 'xsd:string' AS datatype FROM p
+UNION SELECT x, 'kg:hasId', substr(x, i + 1), 'xsd:string' FROM p
+UNION SELECT x, 'rdf:type', 'kg:AccurateModel', NULL FROM f
+WHERE predicate = 'kg:hasAccuracy' AND regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') AND try_cast(v AS DOUBLE) >= 0.9
+"""
+
+
+def rule_functions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts derived by rules that call functions registered here."""
+    functions = {"fn:iriParts": split_name, "fn:atLeast": at_least}
+    return O.derive_once(Tables(spark, base_dir).facts, FUNCTION_RULES, functions).select(
+        "subject", "predicate", "object", "datatype")
+
+
+DECLARE_ENTITIES_SQL = """
+WITH own AS (SELECT predicate, datatype FROM facts WHERE NOT regexp_matches(predicate, '^(rdf|rdfs|owl):')),
+e AS (
+  SELECT cls AS name, 'class' AS kind FROM class_axioms UNION SELECT super_cls, 'class' FROM class_axioms
+  UNION SELECT object, 'class' FROM facts WHERE predicate = 'rdf:type'
+  UNION SELECT subject, 'individual' FROM facts
+  UNION SELECT object, 'individual' FROM facts WHERE datatype IS NULL AND predicate <> 'rdf:type'
+  UNION SELECT value, 'individual' FROM class_axioms
+  UNION SELECT predicate, 'object_property' FROM own WHERE datatype IS NULL
+  UNION SELECT predicate, 'object_property' FROM class_axioms WHERE NOT regexp_matches(predicate, '^(rdf|rdfs|owl):')
+  UNION SELECT predicate, 'data_property' FROM own WHERE datatype IS NOT NULL),
+t AS (SELECT subject AS name, list_sort(list(DISTINCT object)) AS cs FROM facts WHERE predicate = 'rdf:type' GROUP BY subject)
+SELECT name, kind, CASE WHEN kind = 'individual' THEN coalesce(cs, []) END AS classes
+FROM e LEFT JOIN t USING (name) WHERE name IS NOT NULL
+"""
+
+
+def declare_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every class, individual and property in use, individuals with their classes."""
+    t = Tables(spark, base_dir)
+    return O.declare_entities(t.facts, t.class_axioms)
+
+
 _SUBCLASS_CLOSURE_SQL = """
 sc_e AS (SELECT DISTINCT cls AS src, super_cls AS dst FROM class_axioms WHERE kind = 'subclass'),
 sc(src, dst) AS (SELECT src, dst FROM sc_e UNION SELECT sc.src, sc_e.dst FROM sc JOIN sc_e ON sc.dst = sc_e.src)"""

@@ -10,7 +10,7 @@ from lexigraph.sources.tables import Tables
 
 SQL_NAMES = [
     "infer_types", "classify_defined", "same_individuals", "localized_labels", "list_rules",
-    "iri_parts", "person_ages", "facts_text_roundtrip",
+    "iri_parts", "person_ages", "facts_text_roundtrip", "rule_functions", "declare_entities",
 ]
 
 
@@ -69,6 +69,26 @@ def test_closure_queries_match_naive_fixpoint(spark, sf_dir, expected_closure):
     assert all(r["round"] >= 1 and r.premises for r in rows)
 
 
+def test_graph_pattern_matches_naive_join(spark, sf_dir, expected_closure):
+    _, want = expected_closure
+    links = {}
+    for s, p, o, _, _ in want:
+        links.setdefault(p, set()).add((s, o))
+    types = links["rdf:type"]
+    accuracy = {}
+    for model, value in links["kg:hasAccuracy"]:
+        if value.strip().replace(".", "", 1).isdigit():
+            accuracy[model] = max(accuracy.get(model, 0.0), float(value))
+    expected = {
+        (author, region, project, model, accuracy.get(model))
+        for project, model in links["kg:produces"] if (project, "kg:Project") in types and (model, "kg:TunedModel") in types
+        for other, author in links["kg:hasAuthor"] if other == project
+        for person, region in links["kg:locatedIn"] if person == author and (region, "kg:Region") in types
+    }
+    got = [tuple(r) for r in OQ.answer_graph_pattern(spark, sf_dir).collect()]
+    assert expected and len(got) == len(expected) and set(got) == expected
+
+
 def test_entailed_job_candidates(spark, sf_dir):
     rows = OQ.entailed(spark, sf_dir).collect()
     per_subject = {}
