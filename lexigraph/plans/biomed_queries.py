@@ -127,3 +127,13 @@ def tag_concepts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     sections = B.medline_abstracts(t.medline)
     return B.tag_concepts(sections, B.concept_dictionary(t.payloads))
+
+
+def annotation_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entity mentions of all annotation responses in one table, each distinct mention once."""
+    return B.distinct_mentions(B.all_mentions(Tables(spark, base_dir).payloads))
+
+
+def concept_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Concepts mentioned in the same articles, with the strength of each link."""
+    return B.concept_network(B.all_mentions(Tables(spark, base_dir).payloads))

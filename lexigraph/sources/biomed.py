@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexigraph.functions import text as TX
+from lexigraph.runtime import saved
 
 SECTION_TYPE = T.ArrayType(T.StructType([
     T.StructField("label", T.StringType()),
@@ -37,6 +38,10 @@ PASSAGE_TYPE = T.ArrayType(T.StructType([
     T.StructField("n_annotations", T.IntegerType()),
 ]))
 DENOTATION_SCHEMA = "array<struct<id:string,span:struct<begin:bigint,end:bigint>,obj:string>>"
+# One annotation of a BioC collection; offset and length are text as found.
+ANNOTATION_TYPE = T.ArrayType(T.StructType([
+    T.StructField(name, T.StringType()) for name in ("pmid", "offset", "length", "mention", "type", "concept_id")
+]))
 JSON_DOCUMENTS_SCHEMA = f"array<struct<sourcedb:string,sourceid:string,text:string,denotations:{DENOTATION_SCHEMA}>>"
 ABSTRACT_PATH = ("MedlineCitation", "Article", "Abstract")
 
@@ -96,6 +101,33 @@ def bioc_passage_list(body: pd.Series) -> pd.Series:
     return body.map(_bioc_passages)
 
 
+def _bioc_annotations(body: str | None):
+    if body is None:
+        return None
+    try:
+        root = ET.fromstring(body.encode("utf-8"))
+    except ET.ParseError:
+        return None
+    out = []
+    for doc in root.findall("document") if root.tag == "collection" else []:
+        pmid = doc.findtext("id")
+        for note in doc.iterfind("passage/annotation"):
+            infons = {i.get("key"): i.text for i in note.findall("infon")}
+            at = note.find("location")
+            at = {} if at is None else at.attrib
+            out.append({
+                "pmid": pmid, "offset": at.get("offset"), "length": at.get("length"), "mention": note.findtext("text"),
+                "type": infons.get("type"), "concept_id": infons.get("identifier"),
+            })
+    return out
+
+
+@F.pandas_udf(ANNOTATION_TYPE)
+def bioc_annotation_list(body: pd.Series) -> pd.Series:
+    """Annotations of each BioC collection; null for malformed XML."""
+    return body.map(_bioc_annotations)
+
+
 # ---------------------------------------------------------------- Medline
 
 def medline_abstracts(medline: DataFrame) -> DataFrame:
@@ -222,6 +254,70 @@ def json_documents(payloads: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- mentions of all formats
+
+def _whole_number(c: Column) -> Column:
+    """A text of digits as bigint; null for anything else."""
+    text = F.trim(c)
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text).try_cast("bigint")
+
+
+def all_mentions(payloads: DataFrame) -> DataFrame:
+    """(payload_id, pmid, start, end, mention, type, concept_id) from responses in any of the three formats.
+
+    Offsets count characters and ``end`` is exclusive.  Mentions whose offsets
+    are no integers are left out, as are bodies that do not parse.  A missing
+    or empty concept id is null.
+    """
+    fields = F.split(F.col("line"), "\t", -1)
+    lines = payloads.where(F.col("format") == "PubTator").select("payload_id", F.explode(_lines(F.col("body"))).alias("line"))
+    by_line = lines.where(F.size(fields).isin(5, 6)).select(
+        "payload_id", F.get(fields, 0).alias("pmid"), _whole_number(F.get(fields, 1)).alias("start"), _whole_number(F.get(fields, 2)).alias("end"),
+        F.get(fields, 3).alias("mention"), F.get(fields, 4).alias("type"), F.get(fields, 5).alias("concept_id"))
+
+    notes = payloads.where(F.col("format") == "BioC").select("payload_id", F.explode(bioc_annotation_list("body")).alias("a"))
+    offset = _whole_number(F.col("a.offset"))
+    bioc = notes.select(
+        "payload_id", "a.pmid", offset.alias("start"), F.try_add(offset, _whole_number(F.col("a.length"))).alias("end"),
+        "a.mention", "a.type", "a.concept_id")
+
+    spans = json_documents(payloads).select("payload_id", F.col("sourceid").alias("pmid"), "text", F.explode("denotations").alias("d"))
+    kind = F.substring_index("d.obj", ":", 1)
+    json = spans.select(
+        "payload_id", "pmid", F.col("d.begin").alias("start"), F.col("d.end").alias("end"),
+        F.substring("text", (F.col("d.begin") + 1).cast("int"), (F.col("d.end") - F.col("d.begin")).cast("int")).alias("mention"),
+        kind.alias("type"), F.substr("d.obj", F.length(kind) + 2).alias("concept_id"))
+
+    found = by_line.unionByName(bioc).unionByName(json).where(F.col("start").isNotNull() & F.col("end").isNotNull())
+    return found.withColumn("concept_id", F.nullif("concept_id", F.lit("")))
+
+
+def distinct_mentions(mentions: DataFrame) -> DataFrame:
+    """Each distinct mention once, with ``n_payloads``, the number of responses that state it."""
+    return mentions.groupBy("pmid", "start", "end", "mention", "type", "concept_id").agg(
+        F.count_distinct("payload_id").alias("n_payloads"))
+
+
+def concept_network(mentions: DataFrame) -> DataFrame:
+    """(concept_a, concept_b, n_articles, lift) of concepts that share an article.
+
+    ``lift`` compares the shared articles with those expected if concepts were
+    spread at random.  Pairs are formed within one article's distinct
+    concepts and summed per task before they are shuffled.
+    """
+    held = saved(mentions.where(F.col("concept_id").isNotNull() & F.col("pmid").isNotNull()).groupBy("pmid").agg(
+        F.array_sort(F.collect_set("concept_id")).alias("concepts")), "article-concepts")
+    first = held.select(F.posexplode("concepts").alias("i", "concept_a"), "concepts")
+    pairs = first.select("concept_a", F.explode(F.slice("concepts", F.col("i") + 2, F.size("concepts"))).alias("concept_b"))
+    counts = held.select(F.explode("concepts").alias("concept")).groupBy("concept").agg(F.count(F.lit(1)).alias("n"))
+    total = held.agg(F.count(F.lit(1)).alias("total"))
+    of = lambda side: counts.withColumnsRenamed({"concept": f"concept_{side}", "n": f"n_{side}"})
+    linked = pairs.groupBy("concept_a", "concept_b").agg(F.count(F.lit(1)).alias("n_articles"))
+    lift = F.col("n_articles").cast("double") * F.col("total") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return linked.join(of("a"), "concept_a").join(of("b"), "concept_b").crossJoin(total).select(
+        "concept_a", "concept_b", "n_articles", lift.alias("lift"))
+
+
 # ---------------------------------------------------------------- ids and concepts
 
 def requested_ids(payloads: DataFrame) -> DataFrame:
