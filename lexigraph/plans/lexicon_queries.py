@@ -8,13 +8,16 @@ SQL; recursive CTEs stand in for the closure loops.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexigraph.operators import lexicon as L
 from lexigraph.plans.corpus_reports import materialize
-from lexigraph.sources.tables import Tables
+from lexigraph.runtime import output_dir
+from lexigraph.sources.lexicon_files import file_lines, lexicon_tables
+from lexigraph.sources.tables import Tables, read_table, table_path
 from lexigraph.sources.text_files import write_lines
 
 # Corpus vocabulary: distinct lower-cased runs of ASCII letters, `_`, `-`.
@@ -354,3 +357,18 @@ def base_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon base forms of inflected corpus words."""
     t, w = _vocab(spark, base_dir)
     return L.base_forms(w, t.senses, t.inflections)
+
+
+def load_lexicon_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw lexical-database files loaded into the five lexicon tables.
+
+    Each table is written as ``<name>.parquet``, so the folder can serve every
+    job here.  The result holds all their rows: (table, row), a row as JSON.
+    """
+    root = out_dir or output_dir(spark, "load_lexicon_files")
+    loaded = []
+    for name, table in lexicon_tables(file_lines(Tables(spark, base_dir).lexicon_files)).items():
+        table.write.mode("overwrite").parquet(table_path(root, name))
+        rows = read_table(spark, root, name)
+        loaded.append(rows.select(F.lit(name).alias("table"), F.to_json(F.struct(*rows.columns)).alias("row")))
+    return reduce(DataFrame.unionByName, loaded)
