@@ -426,12 +426,15 @@ def rule_reductions(forms: DataFrame, lemma_pos: DataFrame) -> DataFrame:
 
 
 def base_forms(words: DataFrame, senses: DataFrame, inflections: DataFrame) -> DataFrame:
-    """(word, pos, base, rank): exceptions first, else suffix rules; compounds part by part."""
+    """(word, pos, base, rank): exceptions first, else suffix rules; compounds part by part.
+
+    Adverbs only have exceptions, compound ones too.
+    """
     lemma_pos = senses.select("lemma", merged_pos().alias("pos")).distinct()
     exc = inflections.select(F.col("form").alias("word"), "pos", "base", "rank")
     grid = words.select("word", F.explode(F.array(*[F.lit(p) for p in POS_ORDER])).alias("pos"))
     with_exc = grid.join(exc, ["word", "pos"])
-    rest = grid.join(exc.select("word", "pos").distinct(), ["word", "pos"], "left_anti")
+    rest = grid.where(F.col("pos") != "r").join(exc.select("word", "pos").distinct(), ["word", "pos"], "left_anti")
     is_compound = F.col("word").rlike("[-_]")
 
     simple = rest.where(~is_compound)

@@ -326,7 +326,7 @@ WITH w AS ({VOCAB_SQL}),
 lp AS (SELECT DISTINCT lemma, pos FROM ({MERGED_SENSES_SQL})),
 grid AS (SELECT word, pos FROM w, (VALUES ('n'), ('v'), ('a'), ('r')) p(pos)),
 rules AS (SELECT * FROM (VALUES {_RULES_VALUES}) r(rule_no, pos, suf, rep)),
-rest AS (SELECT * FROM grid WHERE NOT EXISTS (SELECT 1 FROM inflections i WHERE i.form = grid.word AND i.pos = grid.pos)),
+rest AS (SELECT * FROM grid WHERE pos <> 'r' AND NOT EXISTS (SELECT 1 FROM inflections i WHERE i.form = grid.word AND i.pos = grid.pos)),
 simple AS (SELECT word AS form, pos FROM rest WHERE NOT regexp_matches(word, '[-_]')),
 comp AS (SELECT word, pos, string_split_regex(word, '[-_]') AS parts, regexp_extract_all(word, '[-_]') AS seps
          FROM rest WHERE regexp_matches(word, '[-_]')),

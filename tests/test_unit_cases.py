@@ -132,3 +132,12 @@ def test_base_forms_exceptions_rules_and_blocks(spark):
     words = spark.createDataFrame([("axes",), ("boxes",), ("glass",), ("boxes_cars",), ("as",)], "word string")
     got = {(r.word, r.pos, r.base, r.rank) for r in L.base_forms(words, senses, inflections).collect()}
     assert got == {("axes", "n", "ax", 1), ("axes", "n", "axis", 2), ("boxes", "n", "box", 1), ("boxes_cars", "n", "box_car", 1)}
+
+
+def test_compound_adverbs_have_no_base_by_rule(spark):
+    senses = spark.createDataFrame(
+        [("well-known", "r", 1, "r1", 1), ("well-known", "a", 1, "a1", 1)], "lemma string, pos string, sense_no int, synset_id string, word_no int")
+    inflections = spark.createDataFrame([("r", "best", "well", 1), ("a", "best", "well", 1)], "pos string, form string, base string, rank int")
+    words = spark.createDataFrame([("best-known",), ("best",)], "word string")
+    got = {tuple(r) for r in L.base_forms(words, senses, inflections).collect()}
+    assert got == {("best-known", "a", "well-known", 1), ("best", "a", "well", 1), ("best", "r", "well", 1)}
