@@ -6,58 +6,58 @@ down and up), and each slot takes the released block that is due first.  Every
 source then stays within one block of its share at any point, until the first
 source runs out; the others go on in their slots.
 
-Weights are multiples of 1 / period, so all sources are exactly on target after
-each period and the order repeats.  One period is worked out up front, and the
-place of every block follows from it by arithmetic, however many there are.
+Weights are used as given, without rounding.  The order is worked out for as
+many slots as there are blocks, so a source runs out before it ends; what is
+left then follows the same order again, by arithmetic.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Mapping
 from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Characters of a block.
 BLOCK_SIZE = 100_000
-# Slots after which the order repeats; weights are rounded to this fraction.
+# Slots after which the order repeats, at least; more blocks make it longer.
 PERIOD = 10_000
+# Slots up to which the order is sent to every task instead of being shuffled.
+SENT_SLOTS = 1_000_000
 # Documents of a source that are summed in one group.
 GROUP_DOCS = 5_000
 # Without given weights, a source's weight is its size to this power.
 FLATTEN = 0.5
 
 
-def slot_quotas(weights: Mapping[str, float], period: int) -> dict[str, int]:
-    """Slots of each source in a period: largest remainders, at least one each."""
-    live = {s: w for s, w in sorted(weights.items()) if w > 0}
-    if len(live) > period:
-        raise ValueError(f"{len(live)} sources need a period of at least as many slots")
-    total = sum(map(Fraction, live.values()))
-    exact = {s: Fraction(w) / total * (period - len(live)) for s, w in live.items()}
-    quotas = {s: 1 + int(x) for s, x in exact.items()}
-    spare = period - sum(quotas.values())
-    for s in sorted(live, key=lambda s: (int(exact[s]) - exact[s], s))[:spare]:
-        quotas[s] += 1
-    return quotas
-
-
-def period_slots(quotas: Mapping[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block, slot) of one period by earliest deadline first."""
-    period = sum(quotas.values())
-    released = sorted((k * period // q, -(-(k + 1) * period // q), s, k) for s, q in quotas.items() for k in range(q))
+def period_slots(weights: Mapping[str, float], period: int) -> list[tuple[str, int, int]]:
+    """(source, block, slot) of the first ``period`` slots by earliest deadline first.
+
+    Sources whose weight earns them no slot by then get one each after these.
+    Sources without weight get none.
+    """
+    exact = {s: Fraction(w) for s, w in sorted(weights.items()) if w > 0}
+    scale = lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * scale) for s, w in exact.items()}
+    total = sum(parts.values())
+    # One block of each source waits at a time: for its release, then for its turn.
+    released = [(0, s, 0) for s in parts]
     due: list[tuple[int, str, int]] = []
-    out, at = [], 0
-    for slot in range(period):
-        while at < period and released[at][0] <= slot:
-            _, deadline, source, k = released[at]
-            heapq.heappush(due, (deadline, source, k))
-            at += 1
+    out = []
+    for slot in range(period if parts else 0):
+        while released and released[0][0] <= slot:
+            _, source, k = heapq.heappop(released)
+            heapq.heappush(due, (-(-(k + 1) * total // parts[source]), source, k))
         _, source, k = heapq.heappop(due)
         out.append((source, k, slot))
-    return out
+        heapq.heappush(released, ((k + 1) * total // parts[source], source, k + 1))
+    served = {source for source, _, _ in out}
+    return out + [(s, 0, period + i) for i, s in enumerate(s for s in parts if s not in served)]
 
 
 def interleave(
@@ -84,8 +84,9 @@ def interleave(
         F.count(F.lit(1)).alias("n"), F.sum("__size").alias("size")).collect()}
     if weights is None:
         weights = {s: max(1, size) ** FLATTEN for s, (_, size) in totals.items()}
-    quotas = slot_quotas({s: w for s, w in weights.items() if s in totals}, max(period, len(totals)))
-    length = sum(quotas.values())
+    blocks = sum(size // block_size + 1 for _, size in totals.values())
+    slots = period_slots({s: w for s, w in weights.items() if s in totals}, max(period, blocks))
+    length = len(slots)
 
     # A source of any size is summed in groups: totals first, then places within each.
     groups = 1 + max((n for n, _ in totals.values()), default=0) // GROUP_DOCS
@@ -96,14 +97,17 @@ def interleave(
     before = Window.partitionBy("__source", "__group").orderBy("__order", id_col).rowsBetween(Window.unboundedPreceding, -1)
     placed = grouped.withColumn("__within", F.coalesce(F.sum("__size").over(before), F.lit(0))).join(bases, ["__source", "__group"])
 
-    # The period has a row for each slot, whatever the number of documents.
-    order = spark.createDataFrame(period_slots(quotas), "__source string, __k long, __slot long")
-    quota = spark.createDataFrame(list(quotas.items()), "__source string, __quota long")
+    # The order has a row for each slot, so for each block and not for each document.
+    columns = [*zip(*slots)] or [(), (), ()]
+    order = spark.createDataFrame(pa.table({
+        "__source": pa.array(columns[0], pa.string()), "__k": pa.array(columns[1], pa.int64()), "__slot": pa.array(columns[2], pa.int64())}))
+    order = F.broadcast(order) if length <= SENT_SLOTS else order
+    quota = spark.createDataFrame(list(Counter(columns[0]).items()), "__source string, __quota long")
     block = F.floor((F.col("__base") + F.col("__within")) / block_size)
     mixed = (
         placed.withColumn("mix_offset", F.col("__base") + F.col("__within")).withColumn("mix_block", block)
         .join(F.broadcast(quota), "__source", "left").withColumn("__k", F.col("mix_block") % F.col("__quota"))
-        .join(F.broadcast(order), ["__source", "__k"], "left")
+        .join(order, ["__source", "__k"], "left")
         .withColumn("mix_slot", F.floor(F.col("mix_block") / F.col("__quota")) * length + F.col("__slot"))
     )
     return mixed.select(*(F.col(f"`{c}`") for c in docs.columns if c not in ("mix_slot", "mix_block", "mix_offset")), "mix_slot", "mix_block", "mix_offset")

@@ -1,6 +1,7 @@
 """Mixing keeps every row and stays within one block of the target."""
 
 from collections import Counter
+from fractions import Fraction
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,13 +12,27 @@ from lexigraph.llm import mixing as M
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.floats(0.001, 100), min_size=1, max_size=12))
 def test_deviation_is_below_one_block(weights):
-    quotas = M.slot_quotas({str(i): w for i, w in enumerate(weights)}, 500)
-    assert sum(quotas.values()) == 500
+    given_weights = {str(i): Fraction(w) for i, w in enumerate(weights)}
+    total = sum(given_weights.values())
+    slots = M.period_slots(given_weights, 500)
     served = Counter()
-    for t, (source, k, slot) in enumerate(M.period_slots(quotas), 1):
+    for t, (source, k, slot) in enumerate(slots, 1):
         assert slot == t - 1 and k == served[source]
         served[source] += 1
-        assert all(abs(served[s] - t * q / 500) < 1 for s, q in quotas.items())
+        assert t > 500 or all(abs(served[s] - t * w / total) < 1 for s, w in given_weights.items())
+    assert served.keys() == given_weights.keys()
+
+
+def test_many_sources_leave_a_large_weight_whole(spark):
+    rows = [(i, "large", 100) for i in range(900)] + [(1000 + i, f"s{i}", 100) for i in range(300)]
+    weights = {"large": 0.3} | {f"s{i}": 0.7 / 300 for i in range(300)}
+    df = spark.createDataFrame(rows, "doc_id long, source string, n_chars int")
+    got = M.in_mixed_order(M.interleave(df, weights, block_size=100, period=10)).collect()
+    assert len(got) == len(rows)
+    large = 0
+    for t, row in enumerate(got[:400], 1):
+        large += row["source"] == "large"
+        assert abs(large - 0.3 * t) < 1.001
 
 
 def test_rows_are_kept_and_shares_hold(spark, monkeypatch):
