@@ -42,9 +42,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its piece ids."""
+    """Replace each text by its piece ids, and add each document's place in the mix.
+
+    Files are not read back in the order of their rows; sorting by ``mix_slot``
+    and ``mix_offset`` restores the mix.
+    """
     pieces = piece_codec.PieceCodec(spark, queries.piece_model()).encode("text")
-    return docs.select(*(c for c in docs.columns if c != "text"), pieces.alias("pieces"))
+    mixed = mixing.in_mixed_order(mixing.interleave(docs))
+    return mixed.select(*(c for c in docs.columns if c != "text"), pieces.alias("pieces"), "mix_slot", "mix_offset")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

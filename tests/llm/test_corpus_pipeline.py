@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline on made-up documents with odd rows."""
 
+import random
+
 import corpus_pipeline as C
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
@@ -33,3 +35,25 @@ def test_empty_table(spark):
     docs = _docs(spark).limit(0)
     for _, stage in C.STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+def test_mix_can_be_read_from_several_files(spark, tmp_path):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    texts = [" ".join(rng.choices(words, k=6000)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, "en", "ab"[i % 2], len(t)) for i, t in enumerate(texts)], SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merge)
+    spark.conf.set(merge, "false")
+    try:
+        out = C.run(spark, str(tmp_path))
+    finally:
+        spark.conf.set(merge, before)
+    assert len(out.inputFiles()) > 2
+    rows = out.orderBy("mix_slot", "mix_offset").select("doc_id", "source", "n_chars").collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(60))
+    ahead = 0
+    for row in rows[:50]:
+        ahead += row["n_chars"] if row["source"] == "a" else -row["n_chars"]
+        assert abs(ahead) <= 200_000
