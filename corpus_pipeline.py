@@ -18,15 +18,23 @@ from lexigraph.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language is recognised: no text, no letter, or no labels to learn from."""
-    found = language_id.identify(docs, language_id.fit(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    # The whole row stands for its id, so that rows with no id or a shared one get their own result.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    found = language_id.identify(rows, language_id.fit(docs), id_col="row")
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicate_groups(docs, width=3, radius=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Documents without an id come after all others.  Documents that share an id
+    but have different texts are told apart.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    keyed = docs.withColumn("__key", key)
+    groups = simhash_dedup.near_duplicate_groups(keyed, width=3, radius=2, id_col="__key")
+    first = groups.where(F.col("__key").eqNullSafe(F.col("component_id"))).select("__key").distinct()
+    return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,6 +37,16 @@ def test_empty_table(spark):
         assert stage(spark, docs, "").count() == 0
 
 
+def test_rows_without_an_id_or_with_a_shared_one_stay(spark):
+    texts = [" ".join(random.Random(k).choices(["the", "and", "river", "stone", "green", "cloud", "paper", "seven", "light"], k=60)) for k in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[4]), (None, texts[4]), (None, "12 34"), (7, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], SCHEMA)
+    known = C.keep_known_languages(spark, docs, "")
+    assert sorted(r["text"] for r in known.collect()) == sorted(t for _, t in rows[:7])
+    kept = C.keep_one_of_near_duplicates(spark, known, "").collect()
+    assert sorted((r["text"], r["doc_id"] or 0) for r in kept) == sorted([(texts[0], 0), (texts[1], 0), (texts[2], 7), (texts[3], 7), (texts[4], 8)])
+
+
 def test_mix_can_be_read_from_several_files(spark, tmp_path):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
