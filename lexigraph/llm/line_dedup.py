@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from lexigraph.llm.text_batches import slices
 
-# Shorter lines stay: they repeat by chance.
-MIN_WORDS = 5
+# Blank lines always stay.  A higher minimum also keeps short lines, and all lines of scripts without spaces.
+MIN_WORDS = 1
 
 
 def line_digests(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,10 +2,12 @@
 
 import random
 
+import pytest
+
 from lexigraph.llm import line_dedup as L
 
 
-def naive(rows, min_words=5):
+def naive(rows, min_words=1):
     seen, out = {}, {}
     for i, text in sorted(rows, key=lambda r: r[0]):
         kept, removed, at = [], [], 0
@@ -21,18 +23,25 @@ def naive(rows, min_words=5):
     return out
 
 
-def test_matches_plain_scan(spark):
+@pytest.mark.parametrize("min_words", [1, 5])
+def test_matches_plain_scan(spark, min_words):
     rng = random.Random(2)
     lines = [f"Line  {i} é of a shared text" for i in range(40)] + ["short one", "", "  ", "LINE 1 é of a shared text"]
     rows = [(i, "\n".join(rng.choices(lines, k=rng.randrange(1, 12)))) for i in range(80)] + [(99, None), (98, "")]
     df = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, removed string, digest int")
-    got = {r["doc_id"]: (r["text"], [tuple(s) for s in r["removed"]]) for r in L.without_repeated_lines(df).collect()}
-    want = naive(rows)
+    got = {r["doc_id"]: (r["text"], [tuple(s) for s in r["removed"]]) for r in L.without_repeated_lines(df, min_words).collect()}
+    want = naive(rows, min_words)
     assert {k: v[1] for k, v in got.items()} == {k: v[1] for k, v in want.items()}
     for i, (text, removed) in got.items():
         assert (text or "").rstrip("\n") == (want[i][0] or "").rstrip("\n") and (text is None) == (want[i][0] is None)
 
 
+def test_short_and_unspaced_lines_go_by_default(spark):
+    shared = "All rights reserved\n版权所有未经许可不得转载\n\n"
+    df = spark.createDataFrame([(1, shared + "one"), (2, shared + "two")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in L.without_repeated_lines(df).collect()} == {1: shared + "one", 2: "\ntwo"}
+
+
 def test_rows_without_id_and_empty_table(spark):
     line = "this line has more than five words"
     df = spark.createDataFrame([(None, line), (None, line), (1, line), (1, line)], "doc_id long, text string")
