@@ -3,7 +3,8 @@
 The vocabulary is a trie with failure links.  Where a word leaves the trie, the
 link of the last node names the node that the rest of its text leads to once
 the longest pieces are taken off, and how many pieces that are.  A word is
-read once, from left to right, whatever its length.
+read once, from left to right, whatever its length.  A character that no piece
+covers counts as one unknown piece, and the next piece begins after it.
 """
 
 from __future__ import annotations
@@ -54,6 +55,13 @@ class PieceCounter:
                     self.popped.append(0)
                 node = self.next[node][char]
             whole.add(node)
+        if WORD_START not in self.next[self.HEAD]:
+            self.next[self.HEAD][WORD_START] = len(self.next)
+            self.next.append({})
+            self.link.append(-1)
+            self.popped.append(0)
+        # A single character is always a piece, known or not.
+        whole.update(self.next[self.HEAD].values(), self.next[self.TAIL].values())
         queue = deque([self.HEAD, self.TAIL])
         while queue:
             parent = queue.popleft()
@@ -63,28 +71,29 @@ class PieceCounter:
                     self.link[node], self.popped[node] = self.TAIL, 1
                     continue
                 at, count = self.link[parent], self.popped[parent]
-                while at >= 0 and char not in self.next[at]:
+                while at != self.TAIL and char not in self.next[at]:
                     count += self.popped[at]
                     at = self.link[at]
-                if at >= 0:
+                if char in self.next[at]:
                     self.link[node], self.popped[node] = self.next[at][char], count
+                else:
+                    self.link[node], self.popped[node] = self.TAIL, count + 1
 
     def count(self, word: str) -> int:
-        """Pieces of a word; a word that the vocabulary can't spell is one unknown piece."""
+        """Pieces of a word, with one for every character that the vocabulary can't spell."""
         after, link, popped = self.next, self.link, self.popped
         node, total = self.HEAD, 0
         for char in WORD_START + word:
-            while char not in after[node]:
+            while node != self.TAIL and char not in after[node]:
                 total += popped[node]
                 node = link[node]
-                if node < 0:
-                    return 1
-            node = after[node][char]
+            if char in after[node]:
+                node = after[node][char]
+            else:
+                total += 1
         while node != self.TAIL:
             total += popped[node]
             node = link[node]
-            if node < 0:
-                return 1
         return total
 
 
