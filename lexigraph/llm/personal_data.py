@@ -55,6 +55,33 @@ def _card_valid(match: Column) -> Column:
     return F.length(digits).between(12, 19) & luhn_valid(F.substring(digits, 1, 19))
 
 
+# Characters of an account number, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers without spaces, or in groups of four.
+
+    Capitals may follow a number in groups, so its country says where it ends.
+    """
+    grouped = [
+        rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (f" [A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+        for length, countries in ACCOUNT_LENGTHS.items()
+    ]
+    other = "[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?"
+    return rf"(?<![A-Za-z0-9])(?:[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}}|{'|'.join(grouped)}|{other})(?![A-Za-z0-9])"
+
+
+def _account_valid(match: Column) -> Column:
+    code = F.replace(match, F.lit(" "), F.lit(""))
+    return F.length(code).between(15, 34) & mod97_valid(code)
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -80,7 +107,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", _ip_valid, prior=0.6, raises="address|host|server|ip"),
     Kind("card", r"[0-9]++(?:[ -][0-9]++)*+", "[0-9]", _card_valid, prior=0.7, raises="card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), prior=0.7, raises="phone|call|tel|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}[A-Z0-9]{11}", mod97_valid,
+    Kind("iban", _account_pattern(), "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11}| [A-Z0-9]{4} [A-Z0-9]{4})", _account_valid,
          base=False, prior=0.7, raises="iban|account|bank|transfer"),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "[0-9]{3}-[0-9]{2}-[0-9]{4}",
          lambda m: F.lit(True), base=False, prior=0.3, raises="ssn|social security|taxpayer"),

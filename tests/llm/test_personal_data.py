@@ -59,6 +59,18 @@ def test_further_kinds_need_checksum_and_context(spark):
     assert [got[i] for i in range(5)] == [["iban:13:35"], [], ["ssn:4:15"], [], []]
 
 
+def test_account_numbers_in_groups(spark):
+    texts = [
+        "IBAN DE89 3704 0044 0532 0130 00.", "IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFF", "IBAN ES91 2100 0418 4502 0005 1332 BIC X",
+        "IBAN GB82 WEST 1234 5698 7654 32", "IBAN DE88 3704 0044 0532 0130 00", "IBAN NO93 8601 1117 947",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = _spans(P.find_personal_data(docs))
+    assert [[s for s in got[i] if s.startswith("iban")] for i in range(6)] == [
+        ["iban:5:32"], ["iban:5:32"], ["iban:5:34"], ["iban:5:32"], [], ["iban:5:23"]]
+    assert P.mask_personal_data(docs.where("doc_id = 1")).first()["text"] == "IBAN <IBAN> BIC COBADEFF"
+
+
 def test_masking_keeps_the_rest(spark):
     rows = [(1, "Mail é@x.y a.b@c.de, call +1 (917) 555-2670.\nid 12", 3), (2, None, 4), (3, "", 5), (4, "clean text", None)]
     got = P.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, findings int"))
