@@ -115,7 +115,7 @@ def _signed(mask: int) -> int:
 
 
 def _links_of_bucket(codes: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
-    """A spanning star for every group of linked fingerprints of one bucket."""
+    """A spanning star for every group of linked fingerprints of one bucket, the same for the same sorted codes."""
     near = np.bitwise_count(codes[:, None] ^ codes[None, :]) <= radius
     label = np.arange(len(codes))
     while True:
@@ -153,7 +153,7 @@ def linked_fingerprints(codes: DataFrame, radius: int) -> DataFrame:
         pieces = F.when(F.col("tab") == t, choices).otherwise(pieces)
     buckets = (
         held.withColumn("s", F.explode(F.when(F.col("count") > CROWDED, pieces).otherwise(whole)))
-        .groupBy("tab", "key", "s.sub", "s.rest").agg(F.collect_list("fingerprint").alias("codes"))
+        .groupBy("tab", "key", "s.sub", "s.rest").agg(F.array_sort(F.collect_list("fingerprint")).alias("codes"))
         .where(F.size("codes") > 1).select("codes")
     )
 
@@ -184,7 +184,8 @@ def near_duplicate_groups(
     """
     marked = cut_lineage(fingerprints(docs, width, id_col, text_col))
     codes = cut_lineage(marked.groupBy("fingerprint").agg(F.min(id_col).alias("least_id")))
-    groups = connected_components(linked_fingerprints(codes, radius))
+    links = cut_lineage(linked_fingerprints(codes, radius))
+    groups = connected_components(links)
     placed = codes.join(groups, codes["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "least_id", F.coalesce("component", "fingerprint").alias("component")
     )

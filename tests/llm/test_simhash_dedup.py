@@ -95,5 +95,17 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, crowded):
     assert sorted(map(sorted, got.values())) == sorted(map(sorted, expected.values()))
 
 
+def test_links_do_not_depend_on_the_order_of_rows(spark):
+    rng = np.random.default_rng(4)
+    centre = int(rng.integers(0, 2 ** 62))
+    codes = sorted({centre ^ sum(1 << int(b) for b in rng.choice(63, rng.integers(0, 5), replace=False)) for _ in range(400)})
+    found = set()
+    for seed in range(4):
+        order = [int(c) for c in np.random.default_rng(seed).permutation(codes)]
+        rows = spark.createDataFrame([(c,) for c in order], "fingerprint long").repartition(seed + 1)
+        found.add(frozenset(map(tuple, S.linked_fingerprints(rows, 2).collect())))
+    assert len(found) == 1
+
+
 def test_empty_table(spark):
     assert S.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
