@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.llm import exact_topk, language_id, line_dedup, mixing, nearest_vectors, personal_data, piece_codec, simhash_dedup, suffix_dedup, token_counts
+from lexigraph.llm import exact_topk, language_id, line_dedup, mixing, nearest_vectors, periodic_runs, personal_data, piece_codec, simhash_dedup, suffix_dedup, token_counts, vector_codes, web_archives
+from lexigraph.runtime import bounded_broadcast, saved, scratch_dir
 from lexigraph.sources.tables import read_table
 
 
@@ -92,3 +93,36 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint (hex) and near-duplicate group: 3-word shingles, 2 bits."""
     groups = simhash_dedup.near_duplicate_groups(read_table(spark, sf_dir, "documents"), width=3, radius=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Eight-part code of every embedding, its error, and the error of all embeddings with its label."""
+    coded, codebooks = vector_codes.compress_vectors(read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label"))
+    coded = coded.select(
+        "vec_id", "label", "error", F.lower(F.array_join(F.transform("code", lambda e: F.lpad(F.hex(e), 2, "0")), "")).alias("code"))
+    totals = saved(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(bounded_broadcast(totals), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's record after writing all pages to web archives and reading these back, in the order of their index."""
+    pages = read_table(spark, sf_dir, "pages")
+    folder = scratch_dir(spark, "archives")
+    web_archives.write_archives(pages, folder)
+    index = web_archives.capture_index(web_archives.read_archives(spark, folder, with_payload=False))
+    kind = pages.schema["page_id"].dataType
+    return index.select(
+        web_archives.record_key(F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        web_archives.record_key(F.col("refers_to")).cast(kind).alias("refers_to"), "url_key", "index_part", "index_row")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Runs of repeating words in every document: their number, the longest one, and digests of all runs and of what is left."""
+    found = periodic_runs.word_runs(docs)
+    longest = F.element_at(F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("by"), r["start"].alias("start"), r["period"].alias("period")))), 1)
+    lines = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    return found.withColumn("longest", F.when(F.size("runs") > 0, longest)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.by")).alias("length"), "longest.period",
+        F.floor(-F.col("longest.by") * 1000 / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
