@@ -52,8 +52,8 @@ def nearest_entry(codebooks: list[np.ndarray]) -> Column:
     return nearest("position", "members")
 
 
-def resident_sums(residents: DataFrame) -> DataFrame:
-    """(position, entry, n, total): members of each entry and their componentwise sums, added up where they live."""
+def resident_sums(residents: DataFrame, width: int) -> DataFrame:
+    """(position, entry, n, total): members of each entry and the sums of their ``width`` components, added up where they live."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[int, int], list] = {}
@@ -74,10 +74,8 @@ def resident_sums(residents: DataFrame) -> DataFrame:
         ], ["position", "entry", "n", "total"])
 
     local = residents.select("position", "entry", "members").mapInArrow(run, "position int, entry int, n long, total array<long>")
-    return (
-        local.select("position", "entry", "n", F.posexplode("total").alias("i", "t")).groupBy("position", "entry", "i").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-        .groupBy("position", "entry").agg(F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("i", "t")))["t"].alias("total"))
-    )
+    totals = F.array(*(F.sum(F.col("total")[i]) for i in range(width))).alias("total")
+    return local.groupBy("position", "entry").agg(F.sum("n").alias("n"), totals)
 
 
 def codebook_text(codebooks: list[np.ndarray]) -> str:
@@ -149,7 +147,7 @@ def compress_vectors(
             stay = now.where(F.col("now.entry") == F.col("entry")).select("__row", "members", *_OWNER)
             moved = settle(now.where(F.col("now.entry") != F.col("entry")).withColumn("entry", F.col("now.entry")))
             residents = cut_lineage(stay.unionByName(moved))
-        for r in resident_sums(residents).collect():
+        for r in resident_sums(residents, width).collect():
             codebooks[r["position"]][r["entry"]] = np.array(r["total"], np.int64) // r["n"]
         now = residents.withColumn("now", nearest_entry([b.copy() for b in codebooks]))
     path = scratch_dir(spark, "codes")
