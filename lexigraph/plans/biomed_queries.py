@@ -16,10 +16,10 @@ from lexigraph.sources.text_files import write_pairs
 
 def medline_abstracts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every abstract section of every well-formed record; malformed records go to quarantine."""
-    medline = Tables(spark, base_dir).medline
+    parsed = saved(B.parse_abstracts(Tables(spark, base_dir).medline), "parsed-records")
     root = out_dir or output_dir(spark, "medline_abstracts")
-    B.medline_quarantine(medline).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
-    result, _ = materialize(B.medline_abstracts(medline), "medline_abstracts", root)
+    B.medline_quarantine(parsed).write.mode("overwrite").parquet(os.path.join(root, "quarantine"))
+    result, _ = materialize(B.section_rows(parsed), "medline_abstracts", root)
     return result
 
 

@@ -130,17 +130,27 @@ def bioc_annotation_list(body: pd.Series) -> pd.Series:
 
 # ---------------------------------------------------------------- Medline
 
+def parse_abstracts(medline: DataFrame) -> DataFrame:
+    """(article_id, pmid, sections, broken): each record's sections, or its XML if it is not well-formed."""
+    parsed = medline.select("article_id", "pmid", "xml", abstract_sections("xml").alias("sections"))
+    return parsed.select("article_id", "pmid", "sections", F.when(F.col("sections").isNull(), F.col("xml")).alias("broken"))
+
+
+def section_rows(parsed: DataFrame) -> DataFrame:
+    """(article_id, pmid, section_idx, label, text) of parsed records."""
+    return parsed.where(F.col("sections").isNotNull()).select(
+        "article_id", "pmid", F.posexplode("sections").alias("section_idx", "sec")
+    ).select("article_id", "pmid", F.col("section_idx").cast("int"), "sec.label", "sec.text")
+
+
 def medline_abstracts(medline: DataFrame) -> DataFrame:
     """(article_id, pmid, section_idx, label, text) of every well-formed record."""
-    parsed = medline.select("article_id", "pmid", abstract_sections("xml").alias("s"))
-    return parsed.where(F.col("s").isNotNull()).select(
-        "article_id", "pmid", F.posexplode("s").alias("section_idx", "sec")
-    ).select("article_id", "pmid", F.col("section_idx").cast("int"), "sec.label", "sec.text")
+    return section_rows(parse_abstracts(medline))
 
 
-def medline_quarantine(medline: DataFrame) -> DataFrame:
-    """(article_id, pmid, xml) of records that are not well-formed XML."""
-    return medline.where(abstract_sections("xml").isNull()).select("article_id", "pmid", "xml")
+def medline_quarantine(parsed: DataFrame) -> DataFrame:
+    """(article_id, pmid, xml) of parsed records that are not well-formed XML."""
+    return parsed.where(F.col("sections").isNull()).select("article_id", "pmid", F.col("broken").alias("xml"))
 
 
 def merge_deliveries(current: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:

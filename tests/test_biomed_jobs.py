@@ -60,7 +60,7 @@ def test_medline_abstracts_match_dom_parser(spark, sf_dir):
     want, bad = expected_sections(sf_dir)
     got = {tuple(r) for r in BQ.medline_abstracts(spark, sf_dir).collect()}
     assert got == want
-    quarantined = {r.article_id for r in B.medline_quarantine(spark.read.parquet(f"{sf_dir}/medline.parquet")).collect()}
+    quarantined = {r.article_id for r in B.medline_quarantine(B.parse_abstracts(spark.read.parquet(f"{sf_dir}/medline.parquet"))).collect()}
     assert quarantined == bad
 
 
