@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators.graph import connected_components, transitive_closure
 from lexigraph.runtime import cut_lineage
-from lexigraph.sources.ontology_document import DEFAULT_PREFIXES
+from lexigraph.sources.ontology_document import DEFAULT_PREFIXES, FUNCTION_PREFIXES
 
 RDF_TYPE = "rdf:type"
 SAME_AS = "owl:sameAs"
@@ -214,8 +214,6 @@ def _atom_frame(source: DataFrame, atom: Atom, idx: int) -> DataFrame:
 # of a bound variable or constant as a column, or None for an unbound variable.
 # It returns whether the call holds, and a (text, datatype) for each place that it binds.
 RuleFunction = Callable[..., tuple[Column, dict[int, tuple[Column, str]]]]
-# Prefixes that mark a body atom as a function call.
-FUNCTION_PREFIXES = ("builtin:", "fn:")
 
 
 def _integer(c: Column) -> Column:

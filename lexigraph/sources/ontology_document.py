@@ -3,6 +3,7 @@
 Every fact, axiom and rule renders to one line independently, so the
 document is a union of per-row projections; one global sort by (section,
 line) orders it, and the text sink writes the sorted partitions in order.
+Only quoted values can hold a line feed.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Namespaces of the prefixes used in names (the W3C ones are standard).
 DEFAULT_PREFIXES = {
@@ -21,7 +23,13 @@ DEFAULT_PREFIXES = {
     "xsd": "http://www.w3.org/2001/XMLSchema#",
     "var": "urn:swrl:var#",
     "builtin": "http://lexigraph.example.org/builtin#",
+    "fn": "http://lexigraph.example.org/function#",
 }
+# Names that can't stand as prefixed names are written under this one, percent-encoded.
+NAME_SPACE = "urn:lexigraph:name:"
+# Prefixes that mark a rule atom as a function call.
+FUNCTION_PREFIXES = ("builtin:", "fn:")
+ATOM_TYPE = T.StructType([T.StructField("predicate", T.StringType()), T.StructField("args", T.ArrayType(T.StringType()))])
 DEFAULT_ONTOLOGY_IRI = "http://lexigraph.example.org/kg"
 ANNOTATION_PREDICATES = ("rdfs:label", "rdfs:comment")
 # Document sections, in output order.
@@ -33,20 +41,36 @@ def quoted(c: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"')), F.lit('"'))
 
 
+def _is_plain(name: Column) -> Column:
+    return name.rlike(rf"^({'|'.join(DEFAULT_PREFIXES)}):[\p{{L}}\p{{N}}_][\p{{L}}\p{{N}}_.-]*$")
+
+
+def entity(name: Column | str) -> Column:
+    """A name as it stands in a document."""
+    name = F.col(name) if isinstance(name, str) else name
+    return F.when(_is_plain(name), name).otherwise(F.concat(F.lit(f"<{NAME_SPACE}"), F.url_encode(name), F.lit(">")))
+
+
 def literal(value: Column, datatype: Column, lang: Column) -> Column:
+    """A quoted value with its language, else its datatype."""
     return (
-        F.when(datatype.isNotNull(), F.concat(quoted(value), F.lit("^^"), datatype))
-        .when(lang.isNotNull(), F.concat(quoted(value), F.lit("@"), lang))
+        F.when(lang.isNotNull(), F.concat(quoted(value), F.lit("@"), F.url_encode(lang)))
+        .when(datatype.isNotNull(), F.concat(quoted(value), F.lit("^^"), entity(datatype)))
         .otherwise(quoted(value))
     )
 
 
+def _axiom(kind: str, *parts: Column | str) -> Column:
+    """``kind(part part ...)``; parts given by column name are names of entities, null parts are left out."""
+    return F.concat(F.lit(f"{kind}("), F.concat_ws(" ", *(entity(p) if isinstance(p, str) else p for p in parts)), F.lit(")"))
+
+
 def _line(section: int, text: Column) -> Column:
     return F.struct(F.lit(section).alias("section"), text.alias("line"))
 
 
 def _is_function(atom: Column) -> Column:
-    return atom["predicate"].startswith("builtin:")
+    return F.substring_index(atom["predicate"], ":", 1).isin(*(p.removesuffix(":") for p in FUNCTION_PREFIXES))
 
 
 def _property_kind(atom: Column, body: Column) -> Column:
@@ -58,18 +82,20 @@ def _property_kind(atom: Column, body: Column) -> Column:
 
 def _rule_atoms(side: Column, body: Column) -> Column:
     def arg(a):
-        return F.when(a.startswith("?"), F.concat(F.lit("Variable(var:"), F.substr(a, F.lit(2)), F.lit(")"))).otherwise(a)
+        variable = F.concat(F.lit("Variable("), entity(F.concat(F.lit("var:"), F.substr(a, F.lit(2)))), F.lit(")"))
+        return F.when(a.startswith("?"), variable).when(_is_plain(a), a).otherwise(quoted(a))
 
     def atom(x):
         args = F.transform(x["args"], arg)
+        of_class = (x["predicate"] == "rdf:type") & (F.size(x["args"]) == 2) & ~F.get(x["args"], 1).startswith("?")
         kind = (
-            F.when(x["predicate"] == "rdf:type", F.lit("ClassAtom"))
+            F.when(of_class, F.lit("ClassAtom"))
             .when(_is_function(x), F.lit("BuiltInAtom"))
             .otherwise(F.concat(_property_kind(x, body), F.lit("Atom")))
         )
-        head = F.when(x["predicate"] == "rdf:type", F.get(x["args"], 1)).otherwise(x["predicate"])
-        rest = F.when(x["predicate"] == "rdf:type", F.slice(args, 1, 1)).otherwise(args)
-        return F.concat(kind, F.lit("("), head, F.lit(" "), F.array_join(rest, " "), F.lit(")"))
+        head = F.when(of_class, entity(F.get(x["args"], 1))).otherwise(entity(x["predicate"]))
+        rest = F.when(of_class, F.slice(args, 1, 1)).otherwise(args)
+        return F.concat(kind, F.lit("("), F.array_join(F.concat(F.array(head), rest), " "), F.lit(")"))
 
     return F.array_join(F.transform(side, atom), " ")
 
@@ -86,43 +112,41 @@ def ontology_lines(
         + [(SECTION_OPEN, f"Ontology(<{iri}>"), (SECTION_CLOSE, ")")],
         "section int, line string",
     )
-    f = facts.select("subject", "predicate", "object", "datatype", "lang").distinct()
+    f = facts.select("subject", "predicate", "object", "datatype", "lang").dropna(subset=["subject", "predicate", "object"]).distinct()
     is_ind = F.col("datatype").isNull() & F.col("lang").isNull()
     annotation = F.col("predicate").isin(*ANNOTATION_PREDICATES)
+    value = F.when(is_ind, entity("object")).otherwise(literal(F.col("object"), F.col("datatype"), F.col("lang")))
     fact_line = (
-        F.when(F.col("predicate") == "rdf:type", F.format_string("ClassAssertion(%s %s)", "object", "subject"))
-        .when(F.col("predicate") == "owl:sameAs", F.format_string("SameIndividual(%s %s)", "subject", "object"))
-        .when(annotation, F.concat(F.lit("AnnotationAssertion("), F.col("predicate"), F.lit(" "), F.col("subject"),
-                                   F.lit(" "), literal(F.col("object"), F.col("datatype"), F.col("lang")), F.lit(")")))
-        .when(is_ind, F.format_string("ObjectPropertyAssertion(%s %s %s)", "predicate", "subject", "object"))
-        .otherwise(F.concat(F.lit("DataPropertyAssertion("), F.col("predicate"), F.lit(" "), F.col("subject"),
-                            F.lit(" "), literal(F.col("object"), F.col("datatype"), F.col("lang")), F.lit(")")))
+        F.when(is_ind & (F.col("predicate") == "rdf:type"), _axiom("ClassAssertion", "object", "subject"))
+        .when(is_ind & (F.col("predicate") == "owl:sameAs"), _axiom("SameIndividual", "subject", "object"))
+        .when(annotation, _axiom("AnnotationAssertion", "predicate", "subject", value))
+        .when(is_ind, _axiom("ObjectPropertyAssertion", "predicate", "subject", value))
+        .otherwise(_axiom("DataPropertyAssertion", "predicate", "subject", value))
     )
     declarations = f.select(F.explode(F.array(
-        _line(SECTION_DECLARATIONS, F.format_string("Declaration(NamedIndividual(%s))", "subject")),
-        F.when(F.col("predicate") == "rdf:type", _line(SECTION_DECLARATIONS, F.format_string("Declaration(Class(%s))", "object"))),
+        _line(SECTION_DECLARATIONS, _axiom("Declaration", _axiom("NamedIndividual", "subject"))),
+        F.when(F.col("predicate") == "rdf:type", _line(SECTION_DECLARATIONS, _axiom("Declaration", _axiom("Class", "object")))),
         F.when(~F.col("predicate").isin("rdf:type", "owl:sameAs") & ~annotation,
-               _line(SECTION_DECLARATIONS, F.when(is_ind, F.format_string("Declaration(ObjectProperty(%s))", "predicate"))
-                     .otherwise(F.format_string("Declaration(DataProperty(%s))", "predicate")))),
+               _line(SECTION_DECLARATIONS, F.when(is_ind, _axiom("Declaration", _axiom("ObjectProperty", "predicate")))
+                     .otherwise(_axiom("Declaration", _axiom("DataProperty", "predicate"))))),
     )).alias("l")).where(F.col("l").isNotNull()).select("l.*")
     assertions = f.select(F.lit(SECTION_ASSERTIONS).alias("section"), fact_line.alias("line"))
-    sub = class_axioms.where(F.col("kind") == "subclass").select(
-        F.lit(SECTION_AXIOMS).alias("section"),
-        F.when(F.coalesce(F.col("comment"), F.lit("")) != "",
-               F.concat(F.lit("SubClassOf(Annotation(rdfs:comment "), quoted(F.col("comment")), F.lit(") "),
-                        F.col("cls"), F.lit(" "), F.col("super_cls"), F.lit(")")))
-        .otherwise(F.format_string("SubClassOf(%s %s)", "cls", "super_cls")).alias("line"),
-    )
-    conds = class_axioms.where(F.col("kind") == "has_value").groupBy("cls").agg(
-        F.array_sort(F.collect_list(F.format_string("ObjectHasValue(%s %s)", "predicate", "value"))).alias("c")
-    )
-    eq = class_axioms.where(F.col("kind") == "equivalent").join(conds, "cls", "left").select(
-        F.lit(SECTION_AXIOMS).alias("section"),
-        F.format_string("EquivalentClasses(%s ObjectIntersectionOf(%s %s))", "cls", "super_cls",
-                        F.array_join(F.coalesce("c", F.array().cast("array<string>")), " ")).alias("line"),
-    )
+
+    stated = class_axioms.where(F.col("cls").isNotNull())
+    note = F.when(F.col("comment").isNotNull(), F.concat(F.lit("Annotation(rdfs:comment "), quoted(F.col("comment")), F.lit(")")))
+    sub = stated.where((F.col("kind") == "subclass") & F.col("super_cls").isNotNull()).select(
+        F.lit(SECTION_AXIOMS).alias("section"), _axiom("SubClassOf", note, "cls", "super_cls").alias("line"))
+    conds = stated.where((F.col("kind") == "has_value") & F.col("predicate").isNotNull() & F.col("value").isNotNull()).groupBy("cls").agg(
+        F.array_sort(F.collect_set(_axiom("ObjectHasValue", "predicate", "value"))).alias("c"))
+    defined = stated.where((F.col("kind") == "equivalent") & F.col("super_cls").isNotNull())
+    base = F.when(F.col("c").isNull(), entity("super_cls")).otherwise(_axiom("ObjectIntersectionOf", "super_cls", F.array_join("c", " ")))
+    eq = defined.join(conds, "cls", "left").select(
+        F.lit(SECTION_AXIOMS).alias("section"), _axiom("EquivalentClasses", note, "cls", base).alias("line"))
+    # Conditions of a class without a definition hold for its members all the same.
+    alone = conds.join(defined, "cls", "left_anti").select("cls", F.explode("c").alias("c")).select(
+        F.lit(SECTION_AXIOMS).alias("section"), _axiom("SubClassOf", "cls", F.col("c")).alias("line"))
     class_decl = class_axioms.select(F.explode(F.array("cls", "super_cls")).alias("c")).where(F.col("c").isNotNull()).select(
-        F.lit(SECTION_DECLARATIONS).alias("section"), F.format_string("Declaration(Class(%s))", "c").alias("line")
+        F.lit(SECTION_DECLARATIONS).alias("section"), _axiom("Declaration", _axiom("Class", "c")).alias("line")
     )
     rule_lines = rules.select(
         F.lit(SECTION_RULES).alias("section"),
@@ -134,10 +158,10 @@ def ontology_lines(
         ~F.col("x.predicate").isin("rdf:type", "owl:sameAs") & ~_is_function(F.col("x"))
     ).select(
         F.lit(SECTION_DECLARATIONS).alias("section"),
-        F.concat(F.lit("Declaration("), _property_kind(F.col("x"), F.col("body")), F.lit("("), F.col("x.predicate"), F.lit("))")).alias("line"),
+        F.concat(F.lit("Declaration("), _property_kind(F.col("x"), F.col("body")), F.lit("("), entity("x.predicate"), F.lit("))")).alias("line"),
     )
     return (
-        head.unionByName(declarations).unionByName(derived).unionByName(class_decl).unionByName(sub).unionByName(eq)
+        head.unionByName(declarations).unionByName(derived).unionByName(class_decl).unionByName(sub).unionByName(eq).unionByName(alone)
         .unionByName(assertions).unionByName(rule_lines).distinct()
     )
 
