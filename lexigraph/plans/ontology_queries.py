@@ -1,22 +1,25 @@
 """Knowledge-base jobs: inference, closure queries, labels, rules, exports.
 
-Jobs that read the materialised closure run the inference loop of
-:func:`lexigraph.operators.ontology.materialize_facts` first, with the
-current year fixed to ``AS_OF`` so results do not depend on the clock.
+Jobs over inferred facts run the inference loop first, with the current year
+fixed to ``AS_OF`` so results do not depend on the clock.  Jobs that ask about
+some properties and classes only derive no more than their answer needs.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexigraph.operators import demand
 from lexigraph.operators import ontology as O
 from lexigraph.operators import triples as TR
 from lexigraph.plans.corpus_reports import materialize
 from lexigraph.runtime import output_dir, scratch_dir
 from lexigraph.sources.facts_text import read_facts_text, write_facts_text
+from lexigraph.sources import ontology_reader as OR
 from lexigraph.sources.ontology_document import ontology_lines, write_ontology_document
 from lexigraph.sources.tables import Tables
 
@@ -57,6 +60,12 @@ def closure_and_lineage(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     return O.materialize_facts(t.facts, t.class_axioms, t.rules, this_year=AS_OF)
 
 
+def needed_closure(spark: SparkSession, base_dir: str, predicates: Sequence[str] = (), classes: Sequence[str] = ()) -> DataFrame:
+    """The closure's facts of the given predicates and classes; others can be missing."""
+    t = Tables(spark, base_dir)
+    return demand.answer_facts(t.facts, t.class_axioms, t.rules, predicates, classes, this_year=AS_OF)
+
+
 def apply_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every fact that follows from assertions, class axioms and rules, written as a table."""
     closure, _ = closure_and_lineage(spark, base_dir)
@@ -72,19 +81,17 @@ def explain_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def instances_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direct and inferred members of the selected classes."""
-    closure, _ = closure_and_lineage(spark, base_dir)
-    return O.instances_of(closure, SELECTED_CLASSES)
+    return O.instances_of(needed_closure(spark, base_dir, classes=SELECTED_CLASSES), SELECTED_CLASSES)
 
 
 def property_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """All values of the location property, derived ones included."""
-    closure, _ = closure_and_lineage(spark, base_dir)
-    return O.property_values(closure, LOCATION_PROPERTY)
+    return O.property_values(needed_closure(spark, base_dir, [LOCATION_PROPERTY]), LOCATION_PROPERTY)
 
 
 def inverse_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which individuals are located in each region, derived links included."""
-    closure, _ = closure_and_lineage(spark, base_dir)
+    closure = needed_closure(spark, base_dir, [LOCATION_PROPERTY], [REGION_CLASS])
     regions = closure.where((F.col("predicate") == O.RDF_TYPE) & (F.col("object") == REGION_CLASS)).select(
         F.col("subject").alias("object")
     )
@@ -93,8 +100,7 @@ def inverse_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def types_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every class of every individual, flagged asserted or inferred."""
-    closure, _ = closure_and_lineage(spark, base_dir)
-    return O.types_of(closure)
+    return O.types_of(needed_closure(spark, base_dir, [O.RDF_TYPE]))
 
 
 def describe_individuals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,9 +111,8 @@ def describe_individuals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entailed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each person is located in each region, and whether they are a child of married parents."""
-    t = Tables(spark, base_dir)
-    closure, _ = O.materialize_facts(t.facts, t.class_axioms, t.rules, this_year=AS_OF)
-    persons = t.facts.where((F.col("predicate") == O.RDF_TYPE) & (F.col("object") == PERSON_CLASS)).select(
+    closure = needed_closure(spark, base_dir, [LOCATION_PROPERTY], [CANDIDATE_CLASS])
+    persons = Tables(spark, base_dir).facts.where((F.col("predicate") == O.RDF_TYPE) & (F.col("object") == PERSON_CLASS)).select(
         "subject"
     ).distinct()
     located = persons.select(
@@ -120,7 +125,8 @@ def entailed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def answer_graph_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which authors from which region built which tuned models, and how accurate those are."""
-    closure, _ = closure_and_lineage(spark, base_dir)
+    types, links = ([a for a in AUTHORS_OF_MODELS if (a.predicate == O.RDF_TYPE) == is_type] for is_type in (True, False))
+    closure = needed_closure(spark, base_dir, [ACCURACY_PROPERTY, *(a.predicate for a in links)], [a.args[1] for a in types])
     accuracy = O.greatest_number(closure, ACCURACY_PROPERTY).withColumnsRenamed({"subject": "model", "value": "accuracy"})
     return O.match_pattern(closure, AUTHORS_OF_MODELS).join(accuracy, "model", "left").select(
         "author", "region", "project", "model", "accuracy")
@@ -309,6 +315,27 @@ def write_ontology(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return spark.read.parquet(os.path.join(root, "ontology", "lines"))
 
 
+LOAD_ONTOLOGY_DOCUMENT_SQL = f"""
+SELECT DISTINCT 'fact' AS kind, subject, predicate, object, CASE WHEN lang IS NULL THEN datatype ELSE 'xsd:string' END AS datatype, lang, NULL AS comment
+FROM facts
+UNION SELECT kind, cls, NULL, super_cls, NULL, NULL, comment FROM class_axioms WHERE kind <> 'has_value' AND super_cls IS NOT NULL
+UNION SELECT kind, cls, predicate, value, NULL, NULL, NULL FROM class_axioms WHERE kind = 'has_value' AND predicate IS NOT NULL AND value IS NOT NULL
+UNION SELECT 'rule', NULL, NULL, text, NULL, NULL, NULL FROM ({LIST_RULES_SQL})
+"""
+
+
+def load_ontology_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts, class axioms and rules of an ontology document as one table of statements.
+
+    The document is written from the stored tables first.  A rule is its readable text.
+    """
+    t = Tables(spark, base_dir)
+    folder = write_ontology_document(ontology_lines(t.facts, t.class_axioms, t.rules), scratch_dir(spark, "ontology"))
+    document = OR.read_ontology_document(spark, os.path.join(folder, "document"))
+    rules = O.list_rules(OR.rules_of(document)).select(F.lit("rule").alias("kind"), F.col("text").alias("object"))
+    return document.where("kind <> 'rule'").drop("body", "head").unionByName(rules, allowMissingColumns=True).distinct()
+
+
 def build_ontology(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extracted triples as declared individuals and properties, assertions and class axioms with full IRIs."""
     t = Tables(spark, base_dir)

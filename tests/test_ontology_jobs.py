@@ -10,7 +10,7 @@ from lexigraph.sources.tables import Tables
 
 SQL_NAMES = [
     "infer_types", "classify_defined", "same_individuals", "localized_labels", "list_rules",
-    "iri_parts", "person_ages", "facts_text_roundtrip", "rule_functions", "declare_entities",
+    "iri_parts", "person_ages", "facts_text_roundtrip", "rule_functions", "declare_entities", "load_ontology_document",
 ]
 
 
