@@ -84,14 +84,10 @@ def trace_demand(predicates: Iterable[str], classes: Iterable[str], axioms: Sequ
     return need
 
 
-def answer_facts(
-    facts: DataFrame, class_axioms: DataFrame, rules: DataFrame | None, predicates: Iterable[str] = (), classes: Iterable[str] = (), **options,
-) -> DataFrame:
-    """The part of the closure that holds all facts of ``predicates`` and all members of ``classes``.
-
-    Facts of other predicates and classes can be missing from it.  ``options``
-    are those of ``materialize_facts``.
-    """
+def needed_input(
+    facts: DataFrame, class_axioms: DataFrame, rules: DataFrame | None, predicates: Iterable[str] = (), classes: Iterable[str] = (),
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The facts, class axioms and rules that facts of ``predicates`` and members of ``classes`` can follow from."""
     axioms = class_axioms.select("kind", "cls", "super_cls", "predicate", "value").collect()
     program = O.load_rules(rules) if rules is not None else []
     need = trace_demand(predicates, classes, axioms, program)
@@ -102,8 +98,20 @@ def answer_facts(
         if derived or not same.where(F.col("subject").isin(sorted(need.classes)) | F.col("object").isin(sorted(need.classes))).isEmpty():
             need = trace_demand({*predicates, O.RDF_TYPE}, classes, axioms, program)
     kept_rules = [r.rule_id for r in program if any(need.wants(h) for h in r.head)]
-    kept_axioms = class_axioms if need.all_types else class_axioms.where(F.col("cls").isin(sorted(need.classes)))
-    closure, _ = O.materialize_facts(
-        facts.where(need.holds(F.col("predicate"), F.col("object"))), kept_axioms,
-        None if rules is None else rules.where(F.col("rule_id").isin(kept_rules)), **options)
+    return (
+        facts.where(need.holds(F.col("predicate"), F.col("object"))),
+        class_axioms if need.all_types else class_axioms.where(F.col("cls").isin(sorted(need.classes))),
+        None if rules is None else rules.where(F.col("rule_id").isin(kept_rules)),
+    )
+
+
+def answer_facts(
+    facts: DataFrame, class_axioms: DataFrame, rules: DataFrame | None, predicates: Iterable[str] = (), classes: Iterable[str] = (), **options,
+) -> DataFrame:
+    """The part of the closure that holds all facts of ``predicates`` and all members of ``classes``.
+
+    Facts of other predicates and classes can be missing from it.  ``options``
+    are those of ``materialize_facts``.
+    """
+    closure, _ = O.materialize_facts(*needed_input(facts, class_axioms, rules, predicates, classes), **options)
     return closure

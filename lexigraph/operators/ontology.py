@@ -190,8 +190,8 @@ def _var_cols(name: str) -> tuple[str, str, str]:
     return base, base + "__d", base + "__l"
 
 
-def _atom_frame(source: DataFrame, atom: Atom, idx: int) -> DataFrame:
-    """Bindings of one body atom: a column triple per variable plus the premise text."""
+def _atom_frame(source: DataFrame, atom: Atom, idx: int, premise: Callable[[], Column] = render_fact) -> DataFrame:
+    """Bindings of one body atom: a column triple per variable plus the premise."""
     s, o = atom.args
     df = source.where(F.col("predicate") == atom.predicate)
     if not is_variable(s):
@@ -200,7 +200,7 @@ def _atom_frame(source: DataFrame, atom: Atom, idx: int) -> DataFrame:
         df = df.where(F.col("object") == o)
     if is_variable(s) and is_variable(o) and s == o:
         df = df.where((F.col("subject") == F.col("object")) & (F.col("datatype") == NULL_TAG) & (F.col("lang") == NULL_TAG))
-    cols = [render_fact().alias(f"p_{idx}")]
+    cols = [premise().alias(f"p_{idx}")]
     if is_variable(s):
         v, d, l = _var_cols(s)
         cols += [F.col("subject").alias(v), F.lit(NULL_TAG).alias(d), F.lit(NULL_TAG).alias(l)]
@@ -288,14 +288,15 @@ def _call_function(df: DataFrame, atom: Atom, function: RuleFunction) -> DataFra
 
 
 def _rule_bindings(
-    rule: Rule, known: DataFrame, delta: DataFrame, delta_pos: int, functions: Mapping[str, RuleFunction]
+    rule: Rule, known: DataFrame, delta: DataFrame, delta_pos: int, functions: Mapping[str, RuleFunction],
+    premise: Callable[[], Column] = render_fact,
 ) -> DataFrame:
     """Bindings of a rule body with atom ``delta_pos`` read from the delta."""
     atoms = [a for a in rule.body if not is_call(a)]
     calls = [a for a in rule.body if is_call(a)]
     df = None
     for i, atom in enumerate(atoms):
-        part = _atom_frame(delta if i == delta_pos else known, atom, i)
+        part = _atom_frame(delta if i == delta_pos else known, atom, i, premise)
         if df is None:
             df = part
             continue

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexigraph.operators import demand
+from lexigraph.operators import demand, explanations
 from lexigraph.operators import ontology as O
 from lexigraph.operators import triples as TR
 from lexigraph.plans.corpus_reports import materialize
@@ -79,6 +79,12 @@ def explain_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return lineage
 
 
+def full_explanations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why each individual belongs to each of its inferred classes, down to stated facts."""
+    t = Tables(spark, base_dir)
+    return explanations.explain_types(t.facts, t.class_axioms, t.rules, this_year=AS_OF)
+
+
 def instances_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Direct and inferred members of the selected classes."""
     return O.instances_of(needed_closure(spark, base_dir, classes=SELECTED_CLASSES), SELECTED_CLASSES)
