@@ -23,8 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Characters of a block.
+# Characters of a block, at least.
 BLOCK_SIZE = 100_000
+# Blocks whose order is worked out; a larger corpus has larger blocks.
+MOST_BLOCKS = 500_000
 # Slots after which the order repeats, at least; more blocks make it longer.
 PERIOD = 10_000
 # Slots up to which the order is sent to every task instead of being shuffled.
@@ -84,6 +86,7 @@ def interleave(
         F.count(F.lit(1)).alias("n"), F.sum("__size").alias("size")).collect()}
     if weights is None:
         weights = {s: max(1, size) ** FLATTEN for s, (_, size) in totals.items()}
+    block_size = max(block_size, -(-sum(size for _, size in totals.values()) // MOST_BLOCKS))
     blocks = sum(size // block_size + 1 for _, size in totals.values())
     slots = period_slots({s: w for s, w in weights.items() if s in totals}, max(period, blocks))
     length = len(slots)

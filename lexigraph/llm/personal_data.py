@@ -4,7 +4,8 @@ Everything is a Spark SQL expression.  For each kind a regular expression
 splits the text, so that matches and the gaps between them give every span's
 place without looking at the text again.  Base kinds (email, ip, card, phone)
 stand once their check passes; further kinds (bank account, social security
-number) also need a score that nearby words raise or lower.
+number, card among other numbers) also need a score that nearby words raise or
+lower.  An account number's check is strong enough to outweigh any word.
 """
 
 from __future__ import annotations
@@ -77,6 +78,10 @@ def _account_pattern() -> str:
     return rf"(?<![A-Za-z0-9])(?:[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}}|{'|'.join(grouped)}|{other})(?![A-Za-z0-9])"
 
 
+# A card number in its usual groups, or in one piece.
+_CARD_NUMBER = "(?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{4}|3[47][0-9]{2}[ -][0-9]{6}[ -][0-9]{5}|[0-9]{13,19})"
+
+
 def _account_valid(match: Column) -> Column:
     code = F.replace(match, F.lit(" "), F.lit(""))
     return F.length(code).between(15, 34) & mod97_valid(code)
@@ -108,9 +113,12 @@ KINDS = (
     Kind("card", r"[0-9]++(?:[ -][0-9]++)*+", "[0-9]", _card_valid, prior=0.7, raises="card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda m: F.length(_digits(m)).between(9, 15), prior=0.7, raises="phone|call|tel|mobile"),
     Kind("iban", _account_pattern(), "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11}| [A-Z0-9]{4} [A-Z0-9]{4})", _account_valid,
-         base=False, prior=0.7, raises="iban|account|bank|transfer"),
+         base=False, prior=0.9, raises="iban|account|bank|transfer"),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "[0-9]{3}-[0-9]{2}-[0-9]{4}",
          lambda m: F.lit(True), base=False, prior=0.3, raises="ssn|social security|taxpayer"),
+    # ``card`` takes a row of numbers as one; this finds the card number in it.
+    Kind("paycard", f"(?<=[0-9][ -]){_CARD_NUMBER}(?![0-9])|(?<![0-9]){_CARD_NUMBER}(?=[ -][0-9])", "[0-9][ -][0-9]{4}|[0-9]{4}[ -][0-9]",
+         _card_valid, base=False, prior=0.7, raises="card|visa|credit|pay", lowers="version|serial"),
 )
 
 

@@ -48,6 +48,17 @@ def test_rows_are_kept_and_shares_hold(spark, monkeypatch):
     assert got == again
 
 
+def test_large_corpora_have_larger_blocks(spark, monkeypatch):
+    monkeypatch.setattr(M, "MOST_BLOCKS", 20)
+    df = spark.createDataFrame([(i, "ab"[i % 2], 10) for i in range(400)], "doc_id long, source string, n_chars int")
+    got = M.in_mixed_order(M.interleave(df, {"a": 1, "b": 1}, block_size=10, period=4)).collect()
+    assert len({r["mix_slot"] for r in got}) == 20 and len(got) == 400
+    ahead = 0
+    for r in got:
+        ahead += 10 if r["source"] == "a" else -10
+        assert abs(ahead) <= 200
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (None, "a", 5), (2, "a", -4), (3, "b", 10 ** 9), (4, "b", 1), (5, "", 3)]
     df = spark.createDataFrame(rows, "doc_id long, source string, n_chars long")

@@ -71,6 +71,16 @@ def test_account_numbers_in_groups(spark):
     assert P.mask_personal_data(docs.where("doc_id = 1")).first()["text"] == "IBAN <IBAN> BIC COBADEFF"
 
 
+def test_checksums_outweigh_words_and_neighbouring_numbers(spark):
+    texts = [
+        "Invoice 42, please send the money to DE89370400440532013000", "room 3 4111 1111 1111 1111", "pay 4111-1111-1111-1111 12 now", "3 4111111111111111",
+        "room 3 4111 1111 1111 1112", "card 4111 1111 1111 1111"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in P.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert got == ["Invoice 42, please send the money to <IBAN>", "room 3 <PAYCARD>", "pay <PAYCARD> 12 now", "3 <PAYCARD>", texts[4], "card <CARD>"]
+    assert _spans(P.find_personal_data(docs))[5] == ["card:5:24"]
+
+
 def test_masking_keeps_the_rest(spark):
     rows = [(1, "Mail é@x.y a.b@c.de, call +1 (917) 555-2670.\nid 12", 3), (2, None, 4), (3, "", 5), (4, "clean text", None)]
     got = P.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, findings int"))
