@@ -46,18 +46,21 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put documents in the order of the mix, sources weighed by the square root of their size."""
-    return mixing.in_mixed_order(mixing.interleave(docs)).select(docs.columns)
+    # The whole row goes along, so that no column of its own is taken for a place in the mix.
+    rows = docs.select("doc_id", "source", "n_chars", F.struct(*docs.columns).alias("row"))
+    return mixing.in_mixed_order(mixing.interleave(rows)).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its piece ids, and add each document's place in the mix.
 
     Files are not read back in the order of their rows; sorting by ``mix_slot``
-    and ``mix_offset`` restores the mix.
+    and ``mix_offset`` restores the mix.  Columns of these names and ``pieces``
+    are replaced.
     """
     pieces = piece_codec.PieceCodec(spark, queries.piece_model()).encode("text")
     mixed = mixing.in_mixed_order(mixing.interleave(docs))
-    return mixed.select(*(c for c in docs.columns if c != "text"), pieces.alias("pieces"), "mix_slot", "mix_offset")
+    return mixed.select(*(c for c in docs.columns if c not in ("text", "pieces", "mix_slot", "mix_offset")), pieces.alias("pieces"), "mix_slot", "mix_offset")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
