@@ -67,3 +67,11 @@ def test_mix_can_be_read_from_several_files(spark, tmp_path):
     for row in rows[:50]:
         ahead += row["n_chars"] if row["source"] == "a" else -row["n_chars"]
         assert abs(ahead) <= 200_000
+
+
+def test_columns_with_clashing_names(spark):
+    docs = _docs(spark).selectExpr("*", "'kept' mix_slot", "1 mix_offset", "'kept' pieces")
+    mixed = C.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and {r["mix_slot"] for r in mixed.collect()} == {"kept"}
+    out = C.encode_pieces(spark, mixed, "")
+    assert out.columns == ["doc_id", "lang", "source", "n_chars", "pieces", "mix_slot", "mix_offset"] and out.count() == docs.count()
