@@ -10,14 +10,13 @@ entry changed move.  The salt spreads a crowded entry over many partitions.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexigraph.runtime import cut_lineage, scratch_dir
+from lexigraph.runtime import scratch_dir
 
 PARTS = 8
 ENTRIES = 16
@@ -49,33 +48,26 @@ def nearest_entry(codebooks: list[np.ndarray]) -> Column:
                 distance[mine] = away.min(axis=0)
         return pa.StructArray.from_arrays([pa.array(entry), pa.array(distance)], ["entry", "distance"])
 
-    return nearest("position", "members")
+    # Spark would work out a deterministic function again for every use of its result.
+    return nearest.asNondeterministic()("position", "members")
 
 
 def resident_sums(residents: DataFrame, width: int) -> DataFrame:
     """(position, entry, n, total): members of each entry and the sums of their ``width`` components, added up where they live."""
+    totals = F.array(*(F.sum(F.col("members")[i].cast("long")) for i in range(width))).alias("total")
+    return residents.groupBy("position", "entry").agg(F.count(F.lit(1)).alias("n"), totals)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[int, int], list] = {}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            parts = _rows(batch.column("members"))
-            owner = np.stack([batch.column(c).to_numpy() for c in ("position", "entry")], axis=1)
-            for key in np.unique(owner, axis=0):
-                mine = parts[(owner == key).all(axis=1)]
-                held = sums.setdefault(tuple(map(int, key)), [0, 0])
-                held[0] += len(mine)
-                held[1] = held[1] + mine.sum(axis=0)
-        keys = list(sums)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([k[0] for k in keys], pa.int32()), pa.array([k[1] for k in keys], pa.int32()),
-            pa.array([sums[k][0] for k in keys], pa.int64()), pa.array([sums[k][1].tolist() for k in keys], pa.list_(pa.int64())),
-        ], ["position", "entry", "n", "total"])
-
-    local = residents.select("position", "entry", "members").mapInArrow(run, "position int, entry int, n long, total array<long>")
-    totals = F.array(*(F.sum(F.col("total")[i]) for i in range(width))).alias("total")
-    return local.groupBy("position", "entry").agg(F.sum("n").alias("n"), totals)
+
+def settle(table: DataFrame, n_tasks: int) -> DataFrame:
+    """Move parts to the partition of their entry."""
+    return table.select("__row", "members", *_OWNER).repartition(n_tasks, *_OWNER)
+
+
+def after_moves(now: DataFrame, n_tasks: int) -> DataFrame:
+    """Residents after a round: only parts whose nearest entry (``now``) changed are shuffled, the others stay where they are."""
+    stay = now.where(F.col("now.entry") == F.col("entry")).select("__row", "members", *_OWNER)
+    moved = now.where(F.col("now.entry") != F.col("entry")).withColumn("entry", F.col("now.entry"))
+    return stay.unionByName(settle(moved, n_tasks)).coalesce(n_tasks)
 
 
 def codebook_text(codebooks: list[np.ndarray]) -> str:
@@ -110,20 +102,13 @@ def compress_vectors(
     kept.write.parquet(path)
     order = F.col("__all")[id_col]
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Adaptive plans forget how a saved table is partitioned, so the rounds run in a session of their own without them.
-    steady = spark.newSession()
-    steady.conf.set("spark.sql.adaptive.enabled", "false")
-    steady.conf.set("spark.sql.shuffle.partitions", str(n_tasks))
-    kept, source = spark.read.parquet(path), steady.read.parquet(path)
+    kept = spark.read.parquet(path)
     first = kept.orderBy(order.asc_nulls_last(), "__whole").limit(1).select(F.size("__whole")).collect()
     length = first[0][0] if first else parts
     width = -(-length // parts)
 
-    def filled(table: DataFrame) -> DataFrame:
-        whole = F.concat("__whole", F.array_repeat(F.lit(0), width * parts - length))
-        return table.where(F.size("__whole") == length).withColumn("__whole", whole)
-
-    kept = filled(kept)
+    filling = F.array_repeat(F.lit(0), width * parts - length)
+    kept = kept.where(F.size("__whole") == length).withColumn("__whole", F.concat("__whole", filling))
     seeds = kept.orderBy(order.asc_nulls_last(), "__whole").limit(entries).select("__whole").collect()
     start = np.array([r[0] for r in seeds], np.int64).reshape(len(seeds), parts, width)
     codebooks = [start[:, p].copy() for p in range(parts)]
@@ -134,19 +119,12 @@ def compress_vectors(
         p.alias("position"), F.slice("__whole", p * width + 1, F.lit(width)).alias("members"))))
     # Enough salts that even one entry of one position spreads over every task.
     salt = F.pmod(F.xxhash64("__row"), F.lit(n_tasks)).cast("int")
-    cut = filled(source).select("__row", salt.alias("salt"), pieces.alias("p")).select("__row", "salt", "p.*")
-
-    def settle(table: DataFrame) -> DataFrame:
-        """Move rows to the partition of their entry."""
-        return table.select("__row", "members", *_OWNER).repartition(n_tasks, *_OWNER)
+    cut = kept.select("__row", salt.alias("salt"), pieces.alias("p")).select("__row", "salt", "p.*")
 
-    residents = cut_lineage(settle(cut.withColumn("entry", nearest_entry(codebooks)["entry"])))
+    residents = settle(cut.withColumn("entry", nearest_entry(codebooks)["entry"]), n_tasks).checkpoint()
     for k in range(rounds):
         if k:
-            # Both sides are partitioned by owner, so their union is too, and those who stay are not shuffled.
-            stay = now.where(F.col("now.entry") == F.col("entry")).select("__row", "members", *_OWNER)
-            moved = settle(now.where(F.col("now.entry") != F.col("entry")).withColumn("entry", F.col("now.entry")))
-            residents = cut_lineage(stay.unionByName(moved))
+            residents = after_moves(now, n_tasks).checkpoint()
         for r in resident_sums(residents, width).collect():
             codebooks[r["position"]][r["entry"]] = np.array(r["total"], np.int64) // r["n"]
         now = residents.withColumn("now", nearest_entry([b.copy() for b in codebooks]))

@@ -49,14 +49,10 @@ def test_few_rows_none_and_uneven_parts(spark):
     assert none.count() == 0 and V.codebook_text(books) == ""
 
 
-def test_those_who_stay_are_not_shuffled(spark, capsys):
-    from pyspark.sql import functions as F
-
-    steady = spark.newSession()
-    steady.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = V.cut_lineage(steady.range(100).select((F.col("id") % 7).alias("entry"), "id").repartition(4, "entry"))
-    moved = rows.where("id % 3 = 0").select((F.col("entry") + 1).alias("entry"), "id").repartition(4, "entry")
-    union = rows.where("id % 3 > 0").unionByName(moved)
-    union.groupBy("entry").count().explain()
-    assert capsys.readouterr().out.count("Exchange") == 1
-    assert union.rdd.getNumPartitions() == 4
+def test_only_parts_that_change_entry_are_shuffled(spark, capsys):
+    rows = spark.range(100).selectExpr("id __row", "array(0) members", "0 position", "int(id % 7) entry", "0 salt", "struct(int(id % 5) entry) now")
+    after = V.after_moves(rows.repartition(4).checkpoint(), 4)
+    after.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Union") < plan.index("Exchange") and after.rdd.getNumPartitions() == 4
+    assert sorted((r["__row"], r["entry"]) for r in after.collect()) == [(i, i % 5) for i in range(100)]
