@@ -61,6 +61,11 @@ def split_sentences(text) -> Column:
     return F.filter(trimmed, lambda p: p != "")
 
 
+def sentence_pieces(text) -> Column:
+    """The text cut at the places where :func:`split_sentences` cuts, nothing removed or trimmed."""
+    return F.split(_col(text), r"(?<=\n)|(?<=[.!?])(?=[ \t\n\x0B\f\r])", -1)
+
+
 def tokens(text) -> Column:
     """Word and punctuation tokens of a sentence, in order."""
     return F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0)

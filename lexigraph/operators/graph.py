@@ -1,6 +1,6 @@
-"""Graph fixpoints on edge tables: bounded transitive closure, components.
+"""Graph fixpoints on edge tables: bounded transitive closure, components, PageRank.
 
-Both are semi-naive loops run from the driver, one distributed job per
+The first two are semi-naive loops run from the driver, one distributed job per
 round: the last round's new rows are joined to the edges, rows already known
 are removed with an anti-join, and the known set is checkpointed into the
 shared checkpoint folder so the lineage stays one round long.
@@ -8,10 +8,12 @@ shared checkpoint folder so the lineage stays one round long.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lexigraph.runtime import cut_lineage
+from lexigraph.runtime import cut_lineage, saved, scratch_dir
 
 
 def transitive_closure(edges: DataFrame, max_depth: int | None = 20) -> DataFrame:
@@ -96,3 +98,46 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         members.unionByName(alone.withColumn("component", F.col("node")))
         .groupBy("node").agg(F.min("component").alias("component"))
     )
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+    """(node, n_in, n_out, importance): PageRank of every node; importance sums to 1.
+
+    Repeated edges count once, and a node without outgoing edges passes its
+    importance to all nodes alike.
+
+    That makes importance proportional to the sum of all walks that end in a
+    node, each weighed by its chance, so walks are followed one step a round
+    and a round only handles nodes that walks still reach.  Nodes without
+    outgoing edges, in a graph of extracted triples nearly all, take no part in
+    the rounds: one last step gives them their share.  Rounds stop when no node
+    gains more than ``tolerance`` of what each starts with.
+    """
+    spark = edges.sparkSession
+    links = saved(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct(), "links")
+    sources = saved(links.groupBy("src").agg(F.count(F.lit(1)).alias("n_out")), "link-sources")
+    inner = saved(links.join(sources.select(F.col("src").alias("dst")), "dst", "left_semi").join(sources, "src"), "inner-links")
+
+    def step(weights: DataFrame, along: DataFrame) -> DataFrame:
+        passed = F.lit(damping) * F.col("weight") / F.col("n_out")
+        return weights.withColumnRenamed("node", "src").join(along, "src").groupBy(F.col("dst").alias("node")).agg(F.sum(passed).alias("weight"))
+
+    walks = scratch_dir(spark, "walks")
+    gained, length = sources.select(F.col("src").alias("node"), F.lit(1.0).alias("weight")), 0
+    while True:
+        path = os.path.join(walks, f"length={length}")
+        seen = Observation()
+        gained.observe(seen, F.max("weight").alias("most")).write.parquet(path)
+        gained = spark.read.schema(gained.schema).parquet(path)
+        if (seen.get["most"] or 0.0) <= tolerance:
+            break
+        gained, length = step(gained, inner), length + 1
+    reached = spark.read.schema(gained.schema).parquet(walks).groupBy("node").agg(F.sum("weight").alias("weight"))
+    arrived = step(reached, links.join(sources, "src"))
+    in_degrees = links.groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("n_in"))
+    nodes = in_degrees.join(sources.withColumnRenamed("src", "node"), "node", "full_outer").join(arrived, "node", "left")
+    ranked = saved(nodes.select(
+        "node", F.coalesce("n_in", F.lit(0)).cast("long").alias("n_in"), F.coalesce("n_out", F.lit(0)).cast("long").alias("n_out"),
+        (1 + F.coalesce("weight", F.lit(0.0))).alias("weight")), "ranked-nodes")
+    return ranked.crossJoin(ranked.agg(F.sum("weight").alias("total"))).select(
+        "node", "n_in", "n_out", (F.col("weight") / F.col("total")).alias("importance"))

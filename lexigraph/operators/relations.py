@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexigraph.operators import lexicon as L
+from lexigraph.runtime import saved
+
 ARGUMENT = r"^(CD|DT|PRP\$?|JJ.*|NN.*)$"
 RELATION = r"^(IN|MD|RP|TO|RB.*|VB.*)$"
 # Tags of the word that an argument, or a relation, is about.
 ARGUMENT_HEAD = r"^(PRP|NN.*)$"
 RELATION_HEAD = r"^VB"
 PRONOUN = "PRP"
+# A phrase that links this many different pairs is as likely a relation as chance.
+EVEN_PAIRS = 5
 
 
 def phrases(tokens: DataFrame) -> DataFrame:
@@ -79,3 +84,49 @@ def relation_graph(relations: DataFrame) -> DataFrame:
     heads = [F.lower(f"{part}_head").alias(part) for part in ("subject", "relation", "object")]
     return relations.where("named").groupBy(*heads, "negated").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("doc_id").alias("n_docs"))
+
+
+def score_relations(relations: DataFrame) -> DataFrame:
+    """(doc_id, sent_idx, triple_idx, subject, predicate, object, n_pairs, confidence) of every triple.
+
+    ``n_pairs`` counts the different (subject, object) pairs that the triple's
+    phrase links anywhere, case ignored.  ``confidence`` grows with it from
+    near 0 to 1: a phrase seen with one pair only is probably chance.
+
+    Pairs are made distinct before they are counted, and both sides of the join
+    are saved, so that a frequent phrase can be split among tasks.
+    """
+    triples = saved(relations.select(
+        "doc_id", "sent_idx", "triple_idx", "subject", "predicate", "object", F.lower("predicate").alias("phrase")), "relations")
+    pairs = triples.select("phrase", F.lower("subject").alias("subject"), F.lower("object").alias("object")).distinct()
+    counts = saved(pairs.groupBy("phrase").agg(F.count(F.lit(1)).alias("n_pairs")), "relation-phrases")
+    return triples.join(counts, "phrase").select(
+        "doc_id", "sent_idx", "triple_idx", "subject", "predicate", "object", "n_pairs",
+        (F.col("n_pairs") / (F.col("n_pairs") + EVEN_PAIRS)).alias("confidence"))
+
+
+def noun_kinds(senses: DataFrame, pointers: DataFrame) -> DataFrame:
+    """(lemma, synset): the synset of each noun's first sense and all that lie above it."""
+    first = senses.where(F.col("pos") == "n").groupBy("lemma").agg(
+        F.min(F.struct("sense_no", "synset_id"))["synset_id"].alias("src"))
+    above = first.join(L.relation_closure(pointers), "src").select("lemma", F.col("dst").alias("synset"))
+    return first.select("lemma", F.col("src").alias("synset")).unionByName(above).distinct()
+
+
+def generalise_relations(relations: DataFrame, senses: DataFrame, pointers: DataFrame) -> DataFrame:
+    """(subject_synset, relation, object_synset, negated, n, n_docs): which kinds of things do what to which.
+
+    Every triple between two nouns counts once for each pair of kinds above its
+    subject and its object.  Triples are counted per document first, then
+    lifted on one side and added up before the other side is lifted.
+    """
+    kinds = saved(noun_kinds(senses, pointers), "noun-kinds")
+    heads = [F.lower(f"{part}_head").alias(part) for part in ("subject", "relation", "object")]
+    rest = ["relation", "negated", "doc_id"]
+    counts = relations.where("named").groupBy(*heads, "negated", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    nouns = counts.join(kinds.select(F.col("lemma").alias("object")).distinct(), "object", "left_semi")
+    for side, other in (("subject", "object"), ("object", "subject_synset")):
+        lifted = nouns.join(kinds.select(F.col("lemma").alias(side), F.col("synset").alias(f"{side}_synset")), side)
+        nouns = lifted.groupBy(f"{side}_synset", other, *rest).agg(F.sum("n").alias("n"))
+    return nouns.groupBy("subject_synset", "relation", "object_synset", "negated").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_docs"))

@@ -129,6 +129,13 @@ def tag_concepts(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.tag_concepts(sections, B.concept_dictionary(t.payloads))
 
 
+def concept_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sentences of current abstracts that mention two concepts together."""
+    t = Tables(spark, base_dir)
+    sections = saved(B.medline_abstracts(B.latest_deliveries(t.medline)), "current-sections")
+    return B.concept_evidence(sections, B.tag_concepts(sections, B.concept_dictionary(t.payloads)))
+
+
 def annotation_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity mentions of all annotation responses in one table, each distinct mention once."""
     return B.distinct_mentions(B.all_mentions(Tables(spark, base_dir).payloads))

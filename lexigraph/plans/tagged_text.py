@@ -34,6 +34,24 @@ def extract_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "sent_idx", "triple_idx", "subject", "predicate", "object")
 
 
+SCORE_RELATIONS_SQL = f"""
+WITH r AS ({EXTRACT_RELATIONS_SQL}),
+c AS (SELECT lower(predicate) AS phrase, count(DISTINCT (lower(subject), lower(object)))::BIGINT AS n_pairs FROM r GROUP BY phrase)
+SELECT r.*, n_pairs, n_pairs / (n_pairs + {R.EVEN_PAIRS}) AS confidence FROM r JOIN c ON lower(predicate) = phrase
+"""
+
+
+def score_relations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confidence of every relation triple, from how many different pairs its phrase links."""
+    return R.score_relations(R.extract_relations(Tables(spark, base_dir).annotated_tokens))
+
+
+def generalise_relations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Relations of the text lifted to the lexicon's taxonomy: which kinds of things do what to which."""
+    t = Tables(spark, base_dir)
+    return R.generalise_relations(R.extract_relations(t.annotated_tokens), t.senses, t.pointers)
+
+
 def text_knowledge_graph(spark: SparkSession, base_dir: str) -> DataFrame:
     """Concepts linked by verbs, each link with the number of triples and documents that support it."""
     return R.relation_graph(R.extract_relations(Tables(spark, base_dir).annotated_tokens))

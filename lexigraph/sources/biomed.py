@@ -153,6 +153,17 @@ def medline_quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("sections").isNull()).select("article_id", "pmid", F.col("broken").alias("xml"))
 
 
+def latest_deliveries(medline: DataFrame) -> DataFrame:
+    """The current delivery of each article: highest version, then latest receipt, then largest id.
+
+    Only keys are grouped; the records meet them in a join.
+    """
+    key = F.struct("version", "received", "article_id")
+    latest = medline.groupBy("pmid").agg(F.max(key).alias("latest"))
+    same = medline["pmid"].eqNullSafe(latest["pmid"]) & F.struct(*(medline[c] for c in ("version", "received", "article_id"))).eqNullSafe(latest["latest"])
+    return medline.join(latest, same, "left_semi")
+
+
 def merge_deliveries(current: DataFrame | None, batch: DataFrame, batch_no: int) -> DataFrame:
     """Merge a numbered batch of deliveries into the table of current records, keyed by ``pmid``.
 
@@ -383,3 +394,44 @@ def tag_concepts(sections: DataFrame, dictionary: DataFrame) -> DataFrame:
         & (F.col("prev_end").isNull() | (F.col("prev_end") <= F.col("start")))
     ).select("article_id", "section_idx", "start", "end")
     return cand.join(kept, ["article_id", "section_idx", "start", "end"], "left_semi")
+
+
+def section_sentences(sections: DataFrame) -> DataFrame:
+    """(article_id, section_idx, sent_idx, start, end, sentence) with the places of the trimmed sentences.
+
+    ``start`` and ``end`` count characters of the section's text from 0, ``end`` exclusive.
+    """
+    space = F.lit(TX.WHITESPACE)
+    pieces = sections.select("article_id", "section_idx", F.posexplode(TX.sentence_pieces("text")).alias("i", "piece"))
+    before = Window.partitionBy("article_id", "section_idx").orderBy("i")
+    length = F.length("piece")
+    placed = pieces.select(
+        "article_id", "section_idx", "i", F.trim("piece", space).alias("sentence"),
+        (F.sum(length).over(before) - F.length(F.ltrim("piece", space))).cast("int").alias("start")).where("sentence <> ''")
+    return placed.select(
+        "article_id", "section_idx", (F.row_number().over(before) - 1).alias("sent_idx"), "start",
+        (F.col("start") + F.length("sentence")).alias("end"), "sentence")
+
+
+def concept_evidence(sections: DataFrame, mentions: DataFrame) -> DataFrame:
+    """(concept_a, concept_b, pmid, section_idx, sent_idx, sentence) of sentences that mention both concepts.
+
+    A mention belongs to the last sentence that begins at or before it, and
+    counts if it also ends there; one pass over each section in order finds it.
+    Pairs are formed within one sentence's distinct concepts.  Repeated
+    deliveries and mentions change nothing.
+    """
+    sections = sections.dropDuplicates(["article_id", "section_idx"])
+    sentences = saved(section_sentences(sections).join(
+        sections.select("article_id", "section_idx", "pmid"), ["article_id", "section_idx"]), "section-sentences")
+    place = ["article_id", "section_idx"]
+    named = mentions.where(F.col("concept_id") != "").select(*place, "start", "end", "concept_id", F.lit(None).cast("int").alias("sent_idx"))
+    begins = sentences.select(*place, "start", "end", F.lit(None).cast("string").alias("concept_id"), "sent_idx")
+    # Null concepts, the sentences themselves, sort before the mentions that begin at the same place.
+    in_order = Window.partitionBy(*place).orderBy("start", F.col("concept_id").asc_nulls_first())
+    current = F.last(F.when(F.col("sent_idx").isNotNull(), F.struct("sent_idx", "end")), ignorenulls=True).over(in_order)
+    held = begins.unionByName(named).withColumn("s", current).where(F.col("concept_id").isNotNull() & (F.col("end") <= F.col("s.end")))
+    concepts = held.groupBy(*place, F.col("s.sent_idx").alias("sent_idx")).agg(F.array_sort(F.collect_set("concept_id")).alias("concepts"))
+    first = concepts.where(F.size("concepts") > 1).select(*place, "sent_idx", F.posexplode("concepts").alias("i", "concept_a"), "concepts")
+    pairs = first.select(*place, "sent_idx", "concept_a", F.explode(F.slice("concepts", F.col("i") + 2, F.size("concepts"))).alias("concept_b"))
+    return pairs.join(sentences, [*place, "sent_idx"]).select("concept_a", "concept_b", "pmid", "section_idx", "sent_idx", "sentence")

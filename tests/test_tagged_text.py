@@ -9,6 +9,7 @@ from lexigraph.plans import term_weights as TW
 
 CASES = [
     (TT.extract_relations, TT.EXTRACT_RELATIONS_SQL),
+    (TT.score_relations, TT.SCORE_RELATIONS_SQL),
     (TT.lemma_pos_counts, TT.LEMMA_POS_COUNTS_SQL),
     (TT.lemma_tfidf, TT.LEMMA_TFIDF_SQL),
     (TW.ngram_tfidf, TW.NGRAM_TFIDF_SQL),
@@ -61,3 +62,39 @@ def test_graph_joins_cases_and_counts_documents(spark):
 def test_no_tokens_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert R.relation_graph(R.extract_relations(empty)).count() == 0
+
+
+def test_chance_phrases_score_below_real_relations(spark):
+    scored = R.score_relations(R.extract_relations(tagged(
+        spark,
+        *(f"Models/model/NNS use/use/VBP {x}/{x}/NNS" for x in ("images", "words", "numbers")),
+        "models/model/NNS USE/use/VBP Images/image/NNS",
+        *["Cats/cat/NNS greet/greet/VBP dogs/dog/NNS"] * 5,
+    ))).collect()
+    found = {r.predicate: (r.n_pairs, r.confidence) for r in scored}
+    assert len(scored) == 9
+    assert {p: n for p, (n, _) in found.items()} == {"use": 3, "USE": 3, "greet": 1}
+    assert 0 < found["greet"][1] < found["use"][1] == found["USE"][1] < 1
+
+
+def test_relations_are_lifted_to_kinds(spark):
+    senses = spark.createDataFrame(
+        [("dog", "n", 1, "dog1"), ("dog", "n", 2, "other"), ("cat", "n", 1, "cat1"), ("chase", "v", 1, "chase1")],
+        "lemma string, pos string, sense_no int, synset_id string")
+    # Two ways lead from a dog to an animal.
+    pointers = spark.createDataFrame(
+        [("dog1", "@", "pet"), ("pet", "@", "animal"), ("dog1", "@", "animal"), ("cat1", "@", "animal"), ("other", "@", "thing")],
+        "src string, relation string, dst string")
+    rows = R.generalise_relations(R.extract_relations(tagged(
+        spark,
+        "The/the/DT Dog/dog/NN chased/chase/VBD a/a/DT cat/cat/NN",
+        "Cats/cat/NNS chase/chase/VBP dogs/dog/NNS ././. Dogs/dog/NNS chase/chase/VBP cats/cat/NNS",
+        "Dogs/dog/NNS chase/chase/VBP stones/stone/NNS",
+    )), senses, pointers).collect()
+    found = {(r.subject_synset, r.object_synset): (r.n, r.n_docs) for r in rows}
+    assert {r.relation for r in rows} == {"chase"} and len(rows) == len(found)
+    assert found == {
+        ("dog1", "cat1"): (2, 2), ("dog1", "animal"): (2, 2), ("pet", "cat1"): (2, 2), ("pet", "animal"): (2, 2),
+        ("animal", "cat1"): (2, 2), ("animal", "animal"): (3, 2),
+        ("cat1", "dog1"): (1, 1), ("cat1", "pet"): (1, 1), ("cat1", "animal"): (1, 1), ("animal", "dog1"): (1, 1), ("animal", "pet"): (1, 1),
+    }
