@@ -9,7 +9,7 @@ from lexigraph.plans import biomed_queries as BQ
 from lexigraph.plans import corpus_reports as CR
 from lexigraph.plans import term_weights as TW
 from lexigraph.plans import triple_exports as TE
-from lexigraph.sources.text_files import read_triples, unescape_line
+from lexigraph.sources.text_files import read_triples, unescape_line, write_repeated
 
 
 def test_word_count_lines(spark, sf_dir, tmp_path):
@@ -65,3 +65,11 @@ def test_medline_quarantine_is_written(spark, sf_dir, tmp_path):
     sections = BQ.medline_abstracts(spark, sf_dir, out)
     assert sections.count() > 0
     assert os.path.isdir(os.path.join(out, "quarantine"))
+
+
+def test_repeated_lines_take_little_room_and_read_back_whole(spark, tmp_path):
+    rows = [("a, \"b\"", "is", "", 300_000), ("x", "of\nthe", "ü", 1), ("m", "has", "n", 2_500), ("never", "is", "seen", 0)]
+    path = write_repeated(spark.createDataFrame(rows, "subject string, predicate string, object string, n long"), str(tmp_path / "lines"), "n", 1_000, 100_000)
+    got = read_triples(spark, path).groupBy("subject", "predicate", "object").count().collect()
+    assert sorted(map(tuple, got)) == sorted(r for r in rows if r[3])
+    assert sum(f.stat().st_size for f in (tmp_path / "lines").iterdir()) < 100_000
