@@ -361,6 +361,8 @@ def tag_concepts(sections: DataFrame, dictionary: DataFrame) -> DataFrame:
     Candidates are the stretches of a text that are as long as some mention
     and have no letter or digit on either side.  They meet the dictionary in
     an equi-join on the whole stretch; the text itself is never shuffled.
+    Stretches outgrow the compressed records they come from, by which a join
+    would judge their size, so the joins are told not to broadcast them.
     Overlaps are settled with window functions over each section's spans:
     a span goes when an earlier-sorted span reaches at least as far (strict
     containment), or when the previous span of the same length overlaps it.
@@ -379,7 +381,7 @@ def tag_concepts(sections: DataFrame, dictionary: DataFrame) -> DataFrame:
         lambda n: F.struct((at - 1).alias("start"), (at - 1 + n).alias("end"), TX.substring_at(chars, at, n).alias("mention")),
     )))
     cand = split.select("article_id", "section_idx", F.explode(stretches).alias("s")).select("article_id", "section_idx", "s.*").join(
-        entries, "mention").select("article_id", "section_idx", "start", "end", "mention", "type", "concept_id")
+        entries.hint("merge"), "mention").select("article_id", "section_idx", "start", "end", "mention", "type", "concept_id")
     spans = cand.select("article_id", "section_idx", "start", "end").distinct()
     by_start = Window.partitionBy("article_id", "section_idx").orderBy(F.col("start"), F.col("end").desc()).rowsBetween(
         Window.unboundedPreceding, -1
@@ -393,7 +395,7 @@ def tag_concepts(sections: DataFrame, dictionary: DataFrame) -> DataFrame:
         (F.col("reach").isNull() | (F.col("reach") < F.col("end")))
         & (F.col("prev_end").isNull() | (F.col("prev_end") <= F.col("start")))
     ).select("article_id", "section_idx", "start", "end")
-    return cand.join(kept, ["article_id", "section_idx", "start", "end"], "left_semi")
+    return cand.join(kept.hint("merge"), ["article_id", "section_idx", "start", "end"], "left_semi")
 
 
 def section_sentences(sections: DataFrame) -> DataFrame:

@@ -137,3 +137,8 @@ def test_replayed_and_late_deliveries_change_nothing(spark):
     want = {("a", 1, 2, day(2), 2), ("b", 5, 1, day(3), 2), (None, 3, 1, None, 1)}
     assert {tuple(r) for r in B.current_records(once).collect()} == want
     assert {tuple(r) for r in B.current_records(again).collect()} == want
+
+
+def test_stretches_of_text_are_never_broadcast(spark, sf_dir):
+    plan = BQ.tag_concepts(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "BroadcastExchange" not in plan
