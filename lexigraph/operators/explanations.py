@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lexigraph.operators import ontology as O
 from lexigraph.operators.demand import needed_input
-from lexigraph.runtime import cut_lineage
+from lexigraph.runtime import saved
 
 STATED = "stated"
 
@@ -76,7 +76,9 @@ def first_derivations(
     above = class_axioms.where(F.col("kind") == "subclass").select("cls", F.col("super_cls").alias("up"), F.lit("subclass").alias("why")).unionByName(
         bases.select("cls", F.col("base").alias("up"), F.lit("equivalent").alias("why"))).dropna().distinct()
     stated = O._tagged(O.distinct_facts(facts).dropna(subset=["subject", "predicate", "object"]))
-    rounds = [cut_lineage(stated.select(*O.FACT_COLS, F.lit(0).alias("round"), F.lit(STATED).alias("reason"), F.array().cast("array<string>").alias("premises")))]
+    # Rounds are saved by predicate, since every use below reads a few columns of one predicate.
+    kept = lambda found: saved(found.sortWithinPartitions("predicate"), "derivations")
+    rounds = [kept(stated.select(*O.FACT_COLS, F.lit(0).alias("round"), F.lit(STATED).alias("reason"), F.array().cast("array<string>").alias("premises")))]
     known = delta = rounds[0].select(*O.FACT_COLS)
     for number in range(1, max_rounds + 1):
         present = {r[0] for r in delta.select("predicate").distinct().collect()}
@@ -100,7 +102,7 @@ def first_derivations(
                 found.append(heads.withColumnRenamed("rule", "reason").withColumn("premises", F.array_distinct("premises")))
         first = reduce(DataFrame.unionByName, found).groupBy(*O.FACT_COLS).agg(F.min(F.struct("reason", "premises")).alias("why"))
         new = first.join(known, list(O.FACT_COLS), "left_anti")
-        rounds.append(cut_lineage(new.select(*O.FACT_COLS, F.lit(number).alias("round"), "why.reason", "why.premises")))
+        rounds.append(kept(new.select(*O.FACT_COLS, F.lit(number).alias("round"), "why.reason", "why.premises")))
         delta = rounds[-1].select(*O.FACT_COLS)
         known = known.unionByName(delta)
     raise RuntimeError(f"inference did not end within {max_rounds} rounds")
@@ -113,12 +115,12 @@ def explain(derivations: DataFrame, targets: DataFrame) -> DataFrame:
     its reason and the places of its premises in the list, from 0.  A premise
     that several steps share appears once.
     """
-    held = cut_lineage(derivations.withColumn("key", fact_key()))
-    front = cut_lineage(targets.select("target", F.col("target").alias("key")).distinct())
+    held = saved(derivations.withColumn("key", fact_key()), "keyed-derivations")
+    front = saved(targets.select("target", F.col("target").alias("key")).distinct(), "explained")
     needed = front
     while not front.isEmpty():
         below = front.join(held.where(F.size("premises") > 0), "key").select("target", F.explode("premises").alias("key")).distinct()
-        front = cut_lineage(below.join(needed, ["target", "key"], "left_anti"))
+        front = saved(below.join(needed, ["target", "key"], "left_anti"), "explained")
         needed = needed.unionByName(front)
     untag = lambda c: F.nullif(F.col(c), F.lit(O.NULL_TAG)).alias(c)
     step = F.struct("round", "key", "subject", "predicate", "object", untag("datatype"), untag("lang"), "reason", "premises")
@@ -130,7 +132,7 @@ def explain(derivations: DataFrame, targets: DataFrame) -> DataFrame:
 
 def explain_types(facts: DataFrame, class_axioms: DataFrame, rules: DataFrame | None, **options) -> DataFrame:
     """(individual, cls, steps): why each individual belongs to each class that is not stated for it."""
-    derivations = cut_lineage(first_derivations(*needed_input(facts, class_axioms, rules, [O.RDF_TYPE]), **options))
+    derivations = first_derivations(*needed_input(facts, class_axioms, rules, [O.RDF_TYPE]), **options)
     inferred = derivations.where((F.col("predicate") == O.RDF_TYPE) & (F.col("round") > 0) & (F.col("datatype") == O.NULL_TAG) & (F.col("lang") == O.NULL_TAG))
     last = F.element_at("steps", -1)
     return explain(derivations, inferred.select(fact_key().alias("target"))).select(

@@ -57,3 +57,10 @@ def test_every_inferred_type_has_a_valid_derivation(spark):
                 assert steps[i] not in stated and follows(steps[i], s["reason"], {steps[p] for p in s["premises"]}), (steps, s)
         assert used == set(range(len(steps) - 1))
     assert reasons == {"stated", "same", "subclass", "equivalent", "rule 2"}
+
+
+def test_derivations_are_read_by_column(spark):
+    derivations = E.first_derivations(
+        spark.createDataFrame(sorted(FACTS), "subject string, predicate string, object string, datatype string, lang string"),
+        spark.createDataFrame(AXIOMS, "kind string, cls string, super_cls string, predicate string, value string"), None, this_year=2026)
+    assert derivations.inputFiles() and all(f.endswith(".parquet") for f in derivations.inputFiles())
