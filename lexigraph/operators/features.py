@@ -16,6 +16,18 @@ from lexigraph.functions import text as T
 from lexigraph.runtime import saved
 
 HASH_BUCKETS = 1 << 20
+# Characters of text whose terms one task counts.
+TASK_CHARACTERS = 4_000_000
+
+
+def by_file(texts: DataFrame) -> DataFrame:
+    """(file_id, content) with all rows of a file in one task, so that its terms are counted where they are made.
+
+    This moves the texts instead of their terms, which are many times larger.
+    """
+    characters = texts.agg(F.sum(F.length("content"))).first()[0] or 0
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, 1 + characters // TASK_CHARACTERS)
+    return texts.select("file_id", "content").repartition(tasks, "file_id")
 
 
 def file_terms(texts: DataFrame, id_col: str = "file_id", text_col: str = "content") -> DataFrame:
@@ -52,9 +64,13 @@ def term_scores(tf: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def tfidf(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """(file_id, term, tf, idf, tfidf) of the (file_id, term) occurrences ``terms`` in ``texts``."""
-    tf = saved(term_frequencies(terms), "term-frequencies")
-    idf = saved(term_scores(tf, texts).select("term", "idf"), "term-idf")
+    """(file_id, term, tf, idf, tfidf) of the (file_id, term) occurrences ``terms`` in ``texts``.
+
+    Both tables are saved in order of terms: like terms side by side compress
+    well, in the files and again when they are shuffled.
+    """
+    tf = saved(term_frequencies(terms).sortWithinPartitions("term"), "term-frequencies")
+    idf = saved(term_scores(tf, texts).select("term", "idf").sortWithinPartitions("term"), "term-idf")
     return tf.join(idf, "term").select("file_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
@@ -73,7 +89,7 @@ def top_terms(scores: DataFrame, k: int = 20, score_col: str = "score_last") ->
 
 def attach_term_scores(texts: DataFrame) -> DataFrame:
     """(file_id, pos, term, score): every word occurrence with its last-wins score."""
-    scores = term_scores(term_frequencies(file_terms(texts)), texts).select("term", F.col("score_last").alias("score"))
+    scores = term_scores(term_frequencies(file_terms(by_file(texts))), texts).select("term", F.col("score_last").alias("score"))
     occ = texts.select("file_id", F.posexplode(T.split_words("content")).alias("pos", "term"))
     return occ.join(saved(scores, "term-scores"), "term").select("file_id", "pos", "term", "score")
 

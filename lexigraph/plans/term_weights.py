@@ -26,7 +26,7 @@ FROM tf JOIN df USING (term), n
 def tfidf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight of every (file, word) pair: tf times smoothed idf."""
     texts = Tables(spark, base_dir).texts
-    return FE.tfidf(FE.file_terms(texts), texts)
+    return FE.tfidf(FE.file_terms(FE.by_file(texts)), texts)
 
 
 def tfidf_lemma_weights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ FROM w GROUP BY term
 
 
 def _word_scores(texts: DataFrame) -> DataFrame:
-    return FE.term_scores(FE.term_frequencies(FE.file_terms(texts)), texts)
+    return FE.term_scores(FE.term_frequencies(FE.file_terms(FE.by_file(texts))), texts)
 
 
 def term_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ SELECT file_id, term, tf, idf, tf * idf AS tfidf FROM tf JOIN idf USING (term)
 def tfidf_pair_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weight of every (file, pair of neighbouring words)."""
     texts = Tables(spark, base_dir).texts
-    return FE.tfidf(FE.file_ngrams(texts, 2), texts)
+    return FE.tfidf(FE.file_ngrams(FE.by_file(texts), 2), texts)
 
 
 NGRAM_TFIDF_SQL = f"""
@@ -133,5 +133,5 @@ SELECT file_id, gram, tf, idf, tf * idf AS tfidf FROM tf JOIN idf USING (gram)
 def ngram_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF weight of every one- to three-word phrase in every file."""
     texts = Tables(spark, base_dir).texts
-    grams = FE.ngrams_upto(texts, 3).select("file_id", F.col("gram").alias("term"))
+    grams = FE.ngrams_upto(FE.by_file(texts), 3).select("file_id", F.col("gram").alias("term"))
     return FE.tfidf(grams, texts).withColumnRenamed("term", "gram")
