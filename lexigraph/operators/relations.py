generalise_relations: shuffle lifted relations once

Symptom: Relations lifted to the taxonomy, many times as many as those in the text, were shuffled for each side and again for the totals.
Evidence: 1,084,231 tokens led to 209 MB of shuffle; 148 MB of it were lifted rows, written by two stages.
Fix: Triples are dealt out by document and relation before lifting, so sums within a document need no shuffle; only the totals do.
Effect: at 1 GB of input CPU 937 -> 896 s, shuffle 1.80 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 705 -> 321 MB; at 6 GB of input CPU 3173 -> 2110 s, shuffle 10.73 -> 5.96 GB, spill 2.95 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 115 -> 23 s, peak JVM execution memory of a task 2550 -> 685 MB; with hot keys, at 1 GB of input CPU 864 -> 896 s, shuffle 1.40 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 436 -> 311 MB.

@@ -119,11 +119,18 @@ def generalise_relations(relations: DataFrame, senses: DataFrame, pointers: Data
     Every triple between two nouns counts once for each pair of kinds above its
     subject and its object.  Triples are counted per document first, then
     lifted on one side and added up before the other side is lifted.
+
+    Triples are dealt out by document and relation while they are few.  All
+    sums within a document then stay in place, and the many lifted rows are
+    shuffled once, for the totals.  The number of partitions is given, since
+    adaptive execution would size them by the rows before lifting.
     """
     kinds = saved(noun_kinds(senses, pointers), "noun-kinds")
     heads = [F.lower(f"{part}_head").alias(part) for part in ("subject", "relation", "object")]
     rest = ["relation", "negated", "doc_id"]
-    counts = relations.where("named").groupBy(*heads, "negated", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    partitions = int(relations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = relations.where("named").select(*heads, "negated", "doc_id").repartition(partitions, "doc_id", "relation")
+    counts = dealt.groupBy("subject", "relation", "object", "negated", "doc_id").agg(F.count(F.lit(1)).alias("n"))
     nouns = counts.join(kinds.select(F.col("lemma").alias("object")).distinct(), "object", "left_semi")
     for side, other in (("subject", "object"), ("object", "subject_synset")):
         lifted = nouns.join(kinds.select(F.col("lemma").alias(side), F.col("synset").alias(f"{side}_synset")), side)

@@ -1,7 +1,11 @@
 """Jobs over tagged tokens: against their DuckDB statements, and small hand-made cases."""
 
+import re
+
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import assert_same
 from lexigraph.operators import relations as R
 from lexigraph.plans import tagged_text as TT
@@ -98,3 +102,15 @@ def test_relations_are_lifted_to_kinds(spark):
         ("animal", "cat1"): (2, 2), ("animal", "animal"): (3, 2),
         ("cat1", "dog1"): (1, 1), ("cat1", "pet"): (1, 1), ("cat1", "animal"): (1, 1), ("animal", "dog1"): (1, 1), ("animal", "pet"): (1, 1),
     }
+
+
+def test_lifted_triples_stay_in_place_until_the_totals(spark):
+    senses = spark.createDataFrame([("dog", "n", 1, "dog1"), ("cat", "n", 1, "cat1")], "lemma string, pos string, sense_no int, synset_id string")
+    pointers = spark.createDataFrame([("dog1", "@", "animal")], "src string, relation string, dst string")
+    # The second sentence comes twice in its document; the third has a noun without a lemma.
+    tokens = tagged(spark, "Dogs/dog/NNS chase/chase/VBP cats/cat/NNS", "Dogs/dog/NNS chase/chase/VBP cats/cat/NNS", "Dogs/dog/NNS chase/chase/VBP cat//NN")
+    again = tokens.where("doc_id = 1").withColumn("sent_idx", F.lit(1)).select(tokens.columns)
+    lifted = R.generalise_relations(R.extract_relations(tokens.unionByName(again)), senses, pointers)
+    assert {(r.subject_synset, r.object_synset, r.n, r.n_docs) for r in lifted.collect()} == {("dog1", "cat1", 4, 3), ("animal", "cat1", 4, 3)}
+    plan = lifted._jdf.queryExecution().sparkPlan().toString() + lifted._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*_synset[^)]*doc_id", plan)
